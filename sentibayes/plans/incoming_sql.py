@@ -26,3 +26,10 @@ UNKNOWN_TOKEN_SHARE_SQL = f"""WITH {_INCOMING}
 SELECT lang, sum(token_count)::BIGINT AS occurrences, sum(token_count - matched_tokens)::BIGINT AS unknown,
        CASE WHEN sum(token_count) > 0 THEN sum(token_count - matched_tokens)::DOUBLE / sum(token_count) END AS unknown_share
 FROM pred GROUP BY lang"""
+
+DAILY_TITLE_SENTIMENT_SQL = f"""WITH {_INCOMING},
+days AS (SELECT p.title_id, CAST(timezone('UTC', r.submitted_at) AS DATE) AS day, p.prediction
+         FROM pred p JOIN (SELECT DISTINCT ON (review_id) review_id, submitted_at FROM incoming_reviews
+                           ORDER BY review_id) r USING (review_id))
+SELECT title_id, day, count(*)::BIGINT AS reviews, count_if(prediction = 'POS')::BIGINT AS pos_reviews
+FROM days GROUP BY title_id, day"""
