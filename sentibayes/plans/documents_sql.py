@@ -8,6 +8,7 @@ def _labelled(flag: str) -> str:
 ld AS (
   SELECT d.doc_id, CASE WHEN l.{flag} = 1 THEN 'POS' ELSE 'NEG' END AS label, {tokens_of('d.text')} AS tokens
   FROM documents d JOIN labels l USING (doc_id)
+  WHERE d.text IS NOT NULL
 )"""
 
 

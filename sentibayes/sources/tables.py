@@ -64,11 +64,12 @@ def read_documents_with_labels(
     """Shared documents joined to one of their 0/1 labels, as labelled training input.
 
     Returns ``doc_id, text, label`` with label ``POS`` when the flag is 1, else ``NEG``.
+    Documents with NULL text carry nothing to learn from or judge and are left out.
     The document table can arrive as a few large row groups, so the joined rows are
     hash-partitioned by ``doc_id``: tokenizing then runs in parallel and per-document
     aggregations reuse that partitioning.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").filter(F.col("text").isNotNull())
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label_column).alias("flag"))
     joined = docs.join(labels, "doc_id", "inner")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
