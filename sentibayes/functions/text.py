@@ -21,6 +21,9 @@ _TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # Characters a token is made of; any other non-whitespace character becomes a space.
 _NOT_TOKEN_OR_SPACE = r"[^A-Za-z0-9_()+\s]"
 
+# A run of characters that cannot be part of a token, whitespace included.
+_NON_TOKEN_RUN = r"[^A-Za-z0-9_()+]+"
+
 
 def trim_control(col: Column) -> Column:
     """Strip every character up to U+0020 from both ends (Spark's ``trim`` keeps tabs)."""
@@ -28,8 +31,11 @@ def trim_control(col: Column) -> Column:
 
 
 def clean_line(value: Column) -> Column:
-    """Trim a raw corpus line and delete every CR and LF inside it."""
-    return F.regexp_replace(trim_control(value), r"[\r\n]", "")
+    """Trim a raw corpus line and delete every CR and LF inside it.
+
+    ``translate`` deletes characters one by one without a regular expression.
+    """
+    return F.translate(trim_control(value), "\r\n", "")
 
 
 def line_fields(cleaned: Column) -> Column:
@@ -37,6 +43,20 @@ def line_fields(cleaned: Column) -> Column:
     return F.split(cleaned, LABEL_SEPARATOR)
 
 
+def split_label(cleaned: Column) -> tuple[Column, Column, Column]:
+    """``(text, label, has_label)`` of a cleaned line.
+
+    Text is field 1 (before the first separator) and the label field 2, exactly as
+    written.  ``has_label`` is true when a field after the first is non-empty, which
+    is when the part after the first separator is more than separators.  The line is
+    split once, at its first separator; the rest uses literal string functions.
+    """
+    head_tail = F.split(cleaned, LABEL_SEPARATOR, 2)
+    after = F.try_element_at(head_tail, F.lit(2))
+    has_label = after.isNotNull() & (F.replace(after, F.lit(LABEL_SEPARATOR), F.lit("")) != F.lit(""))
+    return F.element_at(head_tail, 1), F.substring_index(after, LABEL_SEPARATOR, 1), has_label
+
+
 def is_valid_line(value: Column, fields: Column) -> Column:
     """A line is valid when it is not NULL and a field after the first is non-empty.
 
@@ -53,6 +73,18 @@ def normalize_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), _NOT_TOKEN_OR_SPACE, " ")
 
 
+def _split_spaced(spaced: Column) -> Column:
+    """Tokens of text whose separator runs are already single spaces.
+
+    ``' '`` alone was separators only and gives ``[]``; otherwise a trailing space is
+    dropped and the rest split at spaces, so a leading space gives a leading ``''``
+    and empty text gives ``['']``.
+    """
+    return F.when(spaced == F.lit(" "), F.array().cast("array<string>")).otherwise(
+        F.split(F.rtrim(spaced), " ")
+    )
+
+
 def tokenize_clean_text(clean: Column) -> Column:
     """Split normalized text at whitespace runs, as a list of unigrams.
 
@@ -60,15 +92,15 @@ def tokenize_clean_text(clean: Column) -> Column:
     yields a leading empty token; trailing empty strings are dropped; empty text
     gives ``['']`` and whitespace-only text gives ``[]``.
     """
-    parts = F.split(clean, r"\s+")
-    return (
-        F.when(clean == "", F.array(F.lit("")))
-        .when(~clean.rlike(r"\S"), F.array().cast("array<string>"))
-        .when(F.substring(clean, -1, 1).rlike(r"\s"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    return _split_spaced(F.regexp_replace(clean, _NON_TOKEN_RUN, " "))
 
 
 def tokenize_text(text: Column) -> Column:
-    """Normalize then tokenize raw review text."""
-    return tokenize_clean_text(normalize_text(text))
+    """Normalize then tokenize raw review text.
+
+    Equal to ``tokenize_clean_text(normalize_text(text))``: every character that is
+    not a token character separates tokens, whitespace or not, so one regular
+    expression pass over the lower-cased text turns each separator run into a
+    single space before the split.
+    """
+    return _split_spaced(F.regexp_replace(F.lower(text), _NON_TOKEN_RUN, " "))

@@ -38,7 +38,7 @@ def count_corpus(tokenized: DataFrame, group_cols: Sequence[str] = (), label_col
     pos, neg = _class_flags(label_col)
     entries = F.concat(F.col(tokens_col), F.array(F.lit(None).cast("string")))
     exploded = tokenized.select(
-        *[F.col(g) for g in group_cols], pos.alias("p"), neg.alias("n"), F.explode(entries).alias("token")
+        *[F.col(g) for g in group_cols], pos.alias("p"), neg.alias("n"), F.explode_outer(entries).alias("token")
     )
     if stop_words is not None:
         stop = stop_words.select(F.col("word").alias("token")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import clean_line, is_valid_line, line_fields
+from sentibayes.functions.text import clean_line, split_label
 
 POSITIVE_LABEL = "POS"
 NEGATIVE_LABEL = "NEG"
@@ -21,12 +21,12 @@ def with_parsed_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     cleaned = clean_line(value)
-    fields = line_fields(cleaned)
-    valid = is_valid_line(value, fields)
+    text, label, has_label = split_label(cleaned)
+    valid = value.isNotNull() & has_label
     return lines.select(
         "*",
-        F.when(valid, F.element_at(fields, 1)).alias("text"),
-        F.when(valid, F.element_at(fields, 2)).alias("label"),
+        F.when(valid, text).alias("text"),
+        F.when(valid, label).alias("label"),
         valid.alias("valid"),
         F.when(value.isNull(), F.lit("null"))
         .when(cleaned == "", F.lit("blank"))

@@ -13,7 +13,7 @@ def approx_vocabulary_size(tokenized: DataFrame, rsd: float = 0.005, tokens_col:
     Repeated tokens and copies of a line do not change a distinct-count sketch, so no
     de-duplication shuffle is needed before it.
     """
-    tokens = tokenized.select(F.explode(F.col(tokens_col)).alias("token"))
+    tokens = tokenized.select(F.explode_outer(F.col(tokens_col)).alias("token"))
     return tokens.agg(F.approx_count_distinct("token", rsd).cast("double").alias("vocab_estimate"))
 
 

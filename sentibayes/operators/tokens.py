@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import normalize_text, tokenize_clean_text, trim_control
+from sentibayes.functions.text import normalize_text, tokenize_text, trim_control
 
 
 def normalize_review_text(docs: DataFrame, text_col: str = "text", out_col: str = "clean_text") -> DataFrame:
@@ -15,7 +15,7 @@ def normalize_review_text(docs: DataFrame, text_col: str = "text", out_col: str
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
     """Add the ordered unigram list of each document (repeats kept)."""
-    return docs.withColumn(out_col, tokenize_clean_text(normalize_text(F.col(text_col))))
+    return docs.withColumn(out_col, tokenize_text(F.col(text_col)))
 
 
 def token_occurrences(tokenized: DataFrame, keys: list[str], tokens_col: str = "tokens",
@@ -23,11 +23,13 @@ def token_occurrences(tokenized: DataFrame, keys: list[str], tokens_col: str = "
     """One row per token occurrence: ``keys``, 0-based ``pos`` and ``token``.
 
     With ``outer=True`` a document without tokens keeps one row with ``pos`` and
-    ``token`` NULL, so it is not lost in later joins.
+    ``token`` NULL, so it is not lost in later joins.  Both forms explode with
+    ``posexplode_outer``: a plain ``posexplode`` makes the optimizer add a
+    ``size(tokens) > 0`` filter below it, which evaluates the tokenizer once more.
     """
-    explode = F.posexplode_outer if outer else F.posexplode
     cols = [F.col(k) for k in keys] + [F.col(c) for c in (keep or [])]
-    return tokenized.select(*cols, explode(F.col(tokens_col)).alias("pos", "token"))
+    occ = tokenized.select(*cols, F.posexplode_outer(F.col(tokens_col)).alias("pos", "token"))
+    return occ if outer else occ.filter(F.col("token").isNotNull())
 
 
 def clean_stop_words(stop_word_lines: DataFrame, value_col: str = "value") -> DataFrame:

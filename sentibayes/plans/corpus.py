@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import clean_line, normalize_text, tokenize_clean_text
+from sentibayes.functions.text import clean_line, normalize_text, tokenize_text
 from sentibayes.functions.weights import log_prior
 from sentibayes.operators import counting
 from sentibayes.operators import model as nb
 from sentibayes.operators.counting import count_corpus, totals_from_corpus_counts
 from sentibayes.operators.parsing import POSITIVE_LABEL, with_parsed_fields
 from sentibayes.operators.tokens import clean_stop_words, tokenize_documents
+from sentibayes.operators.tokens import token_occurrences as token_occurrences_of
 from sentibayes.runtime import materialize
 from sentibayes.sources.tables import distinct_by_key, read_review_lines, read_stop_word_lines
 
@@ -93,18 +94,21 @@ def normalize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered unigram list of each valid review."""
     return labelled_lines(spark, tables_dir).select(
-        "line_id", tokenize_clean_text(normalize_text(F.col("text"))).alias("tokens")
+        "line_id", tokenize_text(F.col("text")).alias("tokens")
     )
 
 
 def _training_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     is_pos = F.col("label") == F.lit(POSITIVE_LABEL)
-    return tokenized_lines(spark, tables_dir, TRAIN).select(
+    flagged = tokenized_lines(spark, tables_dir, TRAIN).select(
         "line_id",
-        F.posexplode("tokens").alias("pos", "token"),
+        "tokens",
         F.when(is_pos, 1).otherwise(0).cast("long").alias("positive"),
         F.when(is_pos, 0).otherwise(1).cast("long").alias("negative"),
     )
+    return token_occurrences_of(flagged, ["line_id"], keep=["positive", "negative"]).select(
+        "line_id", "pos", "token", "positive", "negative"
+    )
 
 
 def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:

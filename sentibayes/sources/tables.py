@@ -15,8 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, key: str | None = None) -> DataFrame:
+    """Lazy scan of one table; with ``key``, a scan of too few splits is spread by it."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_by_key(df, key) if key else df
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it has fewer splits than the session has cores.
+
+    A Parquet file that is one row group is one split, and tokenizing it would run as
+    one task.  Large tables arrive in many splits and are left as they are.  The
+    partitioning is by the table's key, so a later de-duplication on that key reuses it
+    instead of adding an exchange of its own.  Filters and column pruning still reach
+    the scan below the exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    parts = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, key)
 
 
 def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -32,14 +51,14 @@ def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 
 def read_review_lines(spark: SparkSession, tables_dir: str, corpus: str | None = None) -> DataFrame:
     """Raw corpus lines; optionally only one corpus (``train`` or ``validation``)."""
-    df = read_table(spark, tables_dir, "review_lines")
+    df = read_table(spark, tables_dir, "review_lines", key="line_id")
     if corpus is not None:
         df = df.filter(F.col("corpus") == corpus)
     return df
 
 
 def read_incoming_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "incoming_reviews")
+    return read_table(spark, tables_dir, "incoming_reviews", key="review_id")
 
 
 def read_stop_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +84,14 @@ def read_documents_with_labels(
 
     Returns ``doc_id, text, label`` with label ``POS`` when the flag is 1, else ``NEG``.
     Documents with NULL text carry nothing to learn from or judge and are left out.
-    The document table can arrive as a few large row groups, so the joined rows are
-    hash-partitioned by ``doc_id``: tokenizing then runs in parallel and per-document
-    aggregations reuse that partitioning.
+    The document table can arrive as a few large row groups, so its scan is spread by
+    ``doc_id``; the join to the labels then reuses that partitioning (or broadcasts the
+    labels when the planner measures them small) and tokenizing runs in parallel.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").filter(F.col("text").isNotNull())
+    docs = read_table(spark, tables_dir, "documents", key="doc_id").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label_column).alias("flag"))
-    joined = docs.join(labels, "doc_id", "inner")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return joined.repartition(parts, "doc_id").select(
+    joined = docs.filter(F.col("text").isNotNull()).join(labels, "doc_id", "inner")
+    return joined.select(
         "doc_id",
         "text",
         F.when(F.col("flag") == 1, F.lit("POS")).otherwise(F.lit("NEG")).alias("label"),
