@@ -18,11 +18,14 @@ LABEL_SEPARATOR = "@@@@"
 # (control characters and the space), like Java's String.trim().
 _TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-# Characters a token is made of; any other non-whitespace character becomes a space.
-_NOT_TOKEN_OR_SPACE = r"[^A-Za-z0-9_()+\s]"
+# Token characters are ASCII letters, digits, ``_``, ``(``, ``)`` and ``+``.  Java's ``\w``
+# (without the Unicode flag) is exactly ``[a-zA-Z_0-9]``, and a class written with it
+# matches several times faster than the same class spelled out as ranges.
+# A character that is neither a token character nor whitespace:
+_NOT_TOKEN_OR_SPACE = r"[^\w()+\s]"
 
 # A run of characters that cannot be part of a token, whitespace included.
-_NON_TOKEN_RUN = r"[^A-Za-z0-9_()+]+"
+_NON_TOKEN_RUN = r"[^\w()+]+"
 
 
 def trim_control(col: Column) -> Column:
@@ -33,9 +36,10 @@ def trim_control(col: Column) -> Column:
 def clean_line(value: Column) -> Column:
     """Trim a raw corpus line and delete every CR and LF inside it.
 
-    ``translate`` deletes characters one by one without a regular expression.
+    Literal ``replace`` calls, without a regular expression, are the cheapest way.
     """
-    return F.translate(trim_control(value), "\r\n", "")
+    trimmed = trim_control(value)
+    return F.replace(F.replace(trimmed, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
 
 
 def line_fields(cleaned: Column) -> Column:
