@@ -71,7 +71,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:
-    """Refuse to write into a folder that already exists, as the reference sinks do."""
+    """Refuse to write into a folder that already exists, like a Hadoop output committer."""
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
 
