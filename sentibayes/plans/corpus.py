@@ -252,7 +252,7 @@ def stop_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct training tokens (HyperLogLog++, about 0.5% error).
+    """Estimated number of distinct training tokens (bucketed HyperLogLog++, about 0.25% error).
 
     A distinct-count sketch ignores copies of a line, so this reads the corpus without
     the de-duplicating shuffle: one pass with map-side sketches merged at the end.
