@@ -24,7 +24,7 @@ from sentibayes.plans.corpus import (
     training_counts,
 )
 from sentibayes.runtime import materialize, new_output_dir, require_new_folder
-from sentibayes.sources.token_lines import token_count_lines, write_model, write_token_counts
+from sentibayes.sources.token_lines import count_line, token_count_lines, write_model, write_token_counts
 
 TOTALS_COLUMNS = ["positive_docs", "negative_docs", "positive_tokens", "negative_tokens", "vocab_size"]
 
@@ -79,8 +79,7 @@ def count_tokens_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     counts = corpus_counts.filter(F.col("token").isNotNull())
     write_token_counts(counts, f"{out}/counts")
     _write_totals(spark, totals, f"{out}/totals")
-    lines = token_count_lines(counts)
-    return counts.join(lines, "token").select("token", "positive", "negative", "line")
+    return counts.select("token", "positive", "negative", count_line().alias("line"))
 
 
 def export_token_count_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -89,11 +89,16 @@ def parse_model_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return df.drop("__json", "__v")
 
 
-def token_count_lines(counts: DataFrame) -> DataFrame:
-    """``token, line`` rows: ``token;{"token":..,"positive":n,"negative":n}``."""
+def count_line() -> Column:
+    """The saved line of a count row: ``token;{"token":..,"positive":n,"negative":n}``."""
     record = F.to_json(F.struct(F.col("token"), F.col("positive").cast("bigint").alias("positive"),
                                 F.col("negative").cast("bigint").alias("negative")))
-    return counts.select("token", F.concat(F.col("token"), F.lit(";"), record).alias("line"))
+    return F.concat(F.col("token"), F.lit(";"), record)
+
+
+def token_count_lines(counts: DataFrame) -> DataFrame:
+    """``token, line`` rows of a count table."""
+    return counts.select("token", count_line().alias("line"))
 
 
 def model_lines_text(model: DataFrame) -> DataFrame:
