@@ -114,7 +114,7 @@ def seeds(docs: DataFrame, min_words: int) -> DataFrame:
                 doc = part.column("doc").take(pa.array(text[once]))
                 yield _batch(["anchor", "seed", "doc"], windows.anchor[windows.first[once]], windows.seed[once], doc)
 
-    return docs.filter("doc IS NOT NULL").mapInArrow(emit, "anchor long, seed long, doc long")
+    return docs.mapInArrow(emit, "anchor long, seed long, doc long")
 
 
 def windows_of_seeds(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
@@ -178,6 +178,8 @@ def substring_dedup(
     within themselves.  Other columns are neither read nor returned.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    # Both joins with texts read the same rows and columns, so Spark shuffles the texts once.
+    nameless, docs = docs.filter("doc IS NULL"), docs.filter("doc IS NOT NULL")
     found = seeds(docs, min_words)
     shared = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
     found = materialize(found.join(shared.select("anchor"), "anchor", "left_semi"))
@@ -192,9 +194,7 @@ def substring_dedup(
             F.collect_set(F.when(F.col("doc") == F.col("earliest"), F.col("seed"))).alias("open_seeds"),
         )
     )
-    singles = materialize(
-        windows_of_seeds(docs, by_doc.filter(F.size("open_seeds") > 0).select("doc", "open_seeds"), min_words)
-    )
+    singles = windows_of_seeds(docs, by_doc.filter(F.size("open_seeds") > 0).select("doc", "open_seeds"), min_words)
     first = singles.groupBy("window").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
     windows = (
         singles.join(first, "window")
@@ -203,7 +203,10 @@ def substring_dedup(
         .agg(F.collect_set("window").alias("repeated_windows"))
     )
     repeats = by_doc.select("doc", "repeated_seeds").join(windows, "doc", "left")
-    return remove_repeats(docs.join(repeats, "doc", "left"), min_words).withColumnRenamed("doc", id_column)
+    nothing = F.lit(None).cast("array<long>")
+    nameless = nameless.select("doc", "text", nothing.alias("repeated_seeds"), nothing.alias("repeated_windows"))
+    named = remove_repeats(docs.join(repeats, "doc", "left"), min_words)
+    return named.union(remove_repeats(nameless, min_words)).withColumnRenamed("doc", id_column)
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
