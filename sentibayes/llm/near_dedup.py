@@ -7,8 +7,8 @@ the count reaches.  A register keeps its earliest point, and two documents agree
 chance equal to their similarity.  Signatures are cut into bands, documents that share a band
 are candidates, and each candidate pair is verified on the shingles themselves.
 
-No group is compared pair by pair: in a large band group all are held against its most
-connected member, and those that it doesn't match go on among themselves.
+No large group is compared pair by pair: all of it are held against its most connected
+member, and those that it doesn't match are compared by their signatures.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band with a chance of (1 - 0.8 ** ROWS) ** BANDS, below 1e-5.
 BANDS, ROWS = 30, 5
 # Band groups of up to this many texts are compared in full.
-SMALL_GROUP = 8
+SMALL_GROUP = 24
+# Larger groups' texts that differ from the most connected one are compared by signature, in
+# blocks; the closest pairs are verified.  At similarity 0.8 the share of equal registers is
+# below 0.68 with a chance of less than 0.001.
+BLOCK, CLOSEST, LEAST_AGREEMENT = 1000, 4, 0.68
 
 
 def shingle_bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +93,7 @@ def band_keys(first: np.ndarray) -> np.ndarray:
 
 
 def signed_texts(texts: DataFrame) -> DataFrame:
-    """The band keys of each text that has words: ``node`` and the array ``bands``."""
+    """The ``node`` of each text that has words, its band keys ``bands`` and its ``signature``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +103,12 @@ def signed_texts(texts: DataFrame) -> DataFrame:
                 some = np.flatnonzero(~np.isinf(first).any(axis=1))
                 keys = pa.array(band_keys(first[some]).reshape(-1).view(np.int64))
                 ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node").take(pa.array(some)), pa.ListArray.from_arrays(ends, keys)], ["node", "bands"]
-                )
+                short = (mix(first[some].astype(np.float32).view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
+                columns = [part.column("node").take(pa.array(some)), pa.ListArray.from_arrays(ends, keys)]
+                signature = pa.array([row.tobytes() for row in short], pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, signature], ["node", "bands", "signature"])
 
-    return texts.mapInArrow(emit, "node long, bands array<long>")
+    return texts.mapInArrow(emit, "node long, bands array<long>, signature binary")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -126,44 +131,62 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
     return sided.select("a", "b", "text", "other").mapInArrow(verify, "a long, b long")
 
 
-def candidate_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from rows (``band``, ``node``), and the members of large groups with their leader.
+def candidate_pairs(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to verify from rows (``band``, ``node``, ``size``), and the members of large groups with their leader.
 
     Small groups give all their pairs, large ones each member with the one that shares most
-    bands with others.
+    bands with other texts.
     """
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = materialize(members.join(sizes, "band"))
-    degree = shared.groupBy("node").agg(F.sum("size").alias("degree"))
-    ranked = shared.join(degree, "node")
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("degree")), "node")
     large = ranked.filter(F.col("size") > SMALL_GROUP)
-    leaders = large.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("leader"))
-    led = materialize(large.select("band", "node").join(leaders, "band").filter("node != leader"))
+    central = large.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("leader"))
+    led = materialize(large.select("band", "node").join(central, "band").filter("node != leader"))
     small = ranked.filter(F.col("size") <= SMALL_GROUP).groupBy("band").agg(F.collect_list("node").alias("nodes"))
     small = small.select(F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b"))
     pairs = small.filter("a < b").union(led.select(F.least("node", "leader"), F.greatest("node", "leader")))
     return pairs.distinct(), led
 
 
+def closest_pairs(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """For rows (``band``, ``node``), pairs whose signatures agree nearly as much as similar texts' do.
+
+    Groups are compared in blocks of bounded size.  In each, a node is paired with the few
+    lesser nodes that agree most, which is enough to connect a class.
+    """
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+    members = members.join(signed.select("node", "signature"), "node")
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, signs = table.column("node").to_numpy(), table.column("signature").to_pylist()
+        order = np.argsort(nodes)
+        nodes, signs = nodes[order], np.frombuffer(b"".join(signs), np.uint16).reshape(len(nodes), -1)[order]
+        left, right = [], []
+        for i in range(1, len(nodes)):
+            agree = (signs[:i] == signs[i]).mean(axis=1)
+            best = np.argsort(-agree, kind="stable")[:CLOSEST]
+            best = best[agree[best] >= LEAST_AGREEMENT]
+            left.append(nodes[best])
+            right.append(np.full(len(best), nodes[i]))
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(left + none), "b": np.concatenate(right + none)})
+
+    return members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def links(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified pairs that connect all texts found alike."""
+    """Verified pairs that connect the texts found alike."""
     members = signed.select(F.explode("bands").alias("band"), "node")
-    found = None
-    while True:
-        pairs, led = candidate_pairs(members)
-        pairs = materialize(pairs)
-        if pairs.isEmpty():
-            break
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        close = materialize(similar_pairs(pairs, materialize(texts.join(needed, "node").dropDuplicates(["node"])), similarity))
-        found = close if found is None else found.union(close)
-        # Members that their group's leader doesn't match go on without it.
-        matched = close.select(F.col("a").alias("node"), F.col("b").alias("leader"))
-        matched = matched.union(close.select("b", "a"))
-        members = materialize(led.join(matched, ["node", "leader"], "left_anti").select("band", "node"))
-        if members.isEmpty():
-            break
-    return found if found is not None else signed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = materialize(members.join(sizes, "band"))
+    bodies = materialize(texts.join(shared.select("node").distinct(), "node").dropDuplicates(["node"]))
+    pairs, led = candidate_pairs(shared)
+    close = materialize(similar_pairs(pairs, bodies, similarity))
+    matched = close.union(close.select("b", "a")).toDF("node", "leader")
+    rest = materialize(led.join(matched, ["node", "leader"], "left_anti").select("band", "node"))
+    return close.union(similar_pairs(closest_pairs(rest, signed), bodies, similarity))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -206,11 +229,11 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of each class of near-duplicates, that with the least id, with all its columns."""
     found = near_duplicates(docs, id_column, text_column)
-    first = found.filter(F.col(id_column).eqNullSafe(F.col("class_id")))
-    first = first.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), "class_size")
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))) == F.col("_hash"))
-    kept = docs.join(first.select("_id", "_hash").distinct(), same, "left_semi")
-    return kept.dropDuplicates([id_column])
+    alone = F.when(F.col("class_id").isNull(), F.col("text_hash"))
+    first = found.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id", alone.alias("alone"))
+    first = first.agg(F.min("text_hash").alias("text_hash")).select(F.xxhash64("class_id", "text_hash").alias("_row"))
+    row = F.xxhash64(F.col(id_column), F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
