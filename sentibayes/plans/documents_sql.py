@@ -6,9 +6,8 @@ from sentibayes.plans.sql_common import model_from, scores_from, tokens_of
 def _labelled(flag: str) -> str:
     return f"""
 ld AS (
-  SELECT d.doc_id, CASE WHEN l.{flag} = 1 THEN 'POS' ELSE 'NEG' END AS label, {tokens_of('d.text')} AS tokens
+  SELECT d.doc_id, CASE WHEN l.{flag} = 1 THEN 'POS' ELSE 'NEG' END AS label, {tokens_of("coalesce(d.text, ' ')")} AS tokens
   FROM documents d JOIN labels l USING (doc_id)
-  WHERE d.text IS NOT NULL
 )"""
 
 

@@ -328,17 +328,28 @@ def lookup_saved_token_weights(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def accuracy_per_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All saved models compared by accuracy on the same validation lines, in one job."""
+    """All saved models compared by accuracy on the same validation lines, in one job.
+
+    Without validation lines each model still has its row, with accuracy 0.
+    """
     weights = load_model(spark, tables_dir)
     model = Model.of(weights)
     ids = [r[0] for r in model.weights.select("model_id").distinct().collect()]
     lines = tokenized_lines(spark, tables_dir, VALIDATION)
     expanded = lines.withColumn("model_id", F.explode(F.array(*[F.lit(i).cast("long") for i in ids])))
     scores = score_documents(expanded, model, ["line_id"], group_cols=["model_id"], carry=["label"])
-    total = F.count(F.lit(1))
-    return scores.groupBy("model_id").agg(
-        total.cast("long").alias("total"),
-        F.count_if(F.col("label") == F.col("prediction")).cast("long").alias("correct"),
-        F.coalesce(F.try_divide(F.count_if(F.col("label") == F.col("prediction")), total), F.lit(0.0)).alias("accuracy"),
-        F.coalesce(F.try_divide(F.count_if(F.col("prediction") == "POS"), total), F.lit(0.0)).alias("pos_share"),
+    counts = scores.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
+        F.count_if(F.col("prediction") == "POS").alias("pos"),
+    )
+    # A handful of models: one row each.
+    models = spark.createDataFrame([(i,) for i in ids], "model_id long")
+    counts = models.join(counts, "model_id", "left").na.fill(0)
+    return counts.select(
+        "model_id",
+        "total",
+        "correct",
+        F.coalesce(F.try_divide("correct", "total"), F.lit(0.0)).alias("accuracy"),
+        F.coalesce(F.try_divide("pos", "total"), F.lit(0.0)).alias("pos_share"),
     )

@@ -34,6 +34,18 @@ def _prefix_and_json(value: Column) -> tuple[Column, Column]:
     return prefix, body
 
 
+def _json_value(text: str) -> Column:
+    """The JSON value of a text, NULL if it isn't exactly one.
+
+    The parser alone ignores what follows a value; inside an array and inside an object
+    such a rest is an error.
+    """
+    return F.expr(
+        f"CASE WHEN try_parse_json(concat('[', {text}, ']')) IS NOT NULL "
+        f"AND try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL THEN try_parse_json({text}) END"
+    )
+
+
 def _variant_type(expr_sql: str) -> Column:
     return F.expr(f"schema_of_variant({expr_sql})")
 
@@ -50,7 +62,7 @@ def parse_count_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     trimmed = trim_control(F.col(value_col))
     prefix, body = _prefix_and_json(trimmed)
     df = lines.withColumn("token", prefix).withColumn("__json", body)
-    df = df.withColumn("__v", F.expr("try_parse_json(__json)"))
+    df = df.withColumn("__v", _json_value("__json"))
     kind = _variant_type("__v")
     pos_type = _variant_type("variant_get(__v, '$.positive')")
     neg_type = _variant_type("variant_get(__v, '$.negative')")
@@ -81,7 +93,7 @@ def parse_model_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     prefix, body = _prefix_and_json(F.col(value_col))
     df = lines.withColumn("token", trim_control(prefix)).withColumn("__json", body)
-    df = df.withColumn("__v", F.expr("try_parse_json(__json)"))
+    df = df.withColumn("__v", _json_value("__json"))
     df = df.withColumn("is_object", F.coalesce(_variant_type("__v").startswith("OBJECT"), F.lit(False)))
     for field, name in _WEIGHT_FIELDS:
         text = f"try_variant_get(__v, '$.{field}', 'string')"

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving corpus lines and incoming reviews.
 
-Sources are file streams over a folder: every Parquet file whose name starts with the
-table name (``review_lines*.parquet``) is one arrival, processed in arrival order,
-``files_per_batch`` files per micro-batch.  Each job keeps its progress in a
+Sources are file streams over a table's folder (``review_lines.parquet``): every Parquet file
+in it is one arrival, ``files_per_batch`` files per micro-batch, in the order of their
+modification times.  Final results don't depend on that order.  Each job keeps its progress in a
 checkpoint inside its output folder, so running it again with the same folder resumes
 where it stopped: files already read are not read again, and state (seen keys,
 running counts) is restored.
@@ -42,13 +42,16 @@ VALIDATION = "validation"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``source_dir``."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet files that arrive in the folder of ``table``.
+
+    The table may also be a single file.  The last letter stands in brackets because a file
+    stream takes a single file only by a pattern; the pattern matches no other name.
+    """
+    path = f"{source_dir}/{table}.parque[t]"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:

@@ -8,6 +8,7 @@ what both runs wrote must equal the batch result over the whole table.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pyarrow as pa
@@ -32,12 +33,13 @@ def test_classify_stream_resumes_exactly_once(spark, small):
     source = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="stream-out-") + "/classify"
     files = _arrivals(small, "incoming_reviews")
+    os.mkdir(f"{source}/incoming_reviews.parquet")
     model = newest_model(spark, small)
     for i, part in enumerate(files[:2]):
-        pq.write_table(part, f"{source}/incoming_reviews-{i}.parquet")
+        pq.write_table(part, f"{source}/incoming_reviews.parquet/part-{i}.parquet")
     jobs.stream_classify(spark, source, model, out, files_per_batch=1)
     first_run = spark.read.parquet(f"{out}/predictions").count()
-    pq.write_table(files[2], f"{source}/incoming_reviews-2.parquet")
+    pq.write_table(files[2], f"{source}/incoming_reviews.parquet/part-2.parquet")
     jobs.stream_classify(spark, source, model, out, files_per_batch=1)
 
     preds = spark.read.parquet(f"{out}/predictions")
@@ -55,10 +57,11 @@ def test_quarantine_stream_resumes_exactly_once(spark, small):
     source = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="stream-out-") + "/quarantine"
     files = _arrivals(small, "review_lines")
-    pq.write_table(files[0], f"{source}/review_lines-0.parquet")
+    os.mkdir(f"{source}/review_lines.parquet")
+    pq.write_table(files[0], f"{source}/review_lines.parquet/part-0.parquet")
     jobs.stream_quarantine(spark, source, out, files_per_batch=1)
     for i in (1, 2):
-        pq.write_table(files[i], f"{source}/review_lines-{i}.parquet")
+        pq.write_table(files[i], f"{source}/review_lines.parquet/part-{i}.parquet")
     jobs.stream_quarantine(spark, source, out, files_per_batch=1)
 
     bad = spark.read.parquet(f"{out}/quarantine").drop("batch")
@@ -69,3 +72,18 @@ def test_quarantine_stream_resumes_exactly_once(spark, small):
     valid_ids = pc.unique(pq.read_table(f"{small}/review_lines.parquet")["line_id"])
     kept = spark.read.parquet(f"{out}/valid_lines").select("line_id").distinct().count()
     assert kept + len(got) == len(valid_ids)
+
+
+def test_folder_tables_stream_like_single_files(spark, small):
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    for table in ("review_lines", "incoming_reviews", "model_lines"):
+        os.mkdir(f"{source}/{table}.parquet")
+        rows = pq.read_table(f"{small}/{table}.parquet")
+        third = -(-rows.num_rows // 3)
+        for i in range(3):
+            pq.write_table(rows.slice(i * third, third), f"{source}/{table}.parquet/part-{i}.parquet")
+    # Another table whose name starts alike is no part of the first.
+    pq.write_table(pq.read_table(f"{small}/review_lines.parquet").slice(0, 9), f"{source}/review_lines_old.parquet")
+    for job in (jobs.stream_token_counts, jobs.stream_classify_job, jobs.stream_quarantine_invalid_lines):
+        whole, parts = ([tuple(r) for r in job(spark, d).collect()] for d in (small, source))
+        assert whole and diff_rows(parts, whole) == []
