@@ -22,7 +22,7 @@ from sentibayes.llm.words import slices, text_buffers
 UNITS = 8
 SEGMENT = 48
 # Segments that are read at once.
-WIDTH = 4096
+WIDTH = 2048
 # For training: documents of each language, and places in each at which a segment is taken.
 DOCUMENTS_PER_LANGUAGE, PLACES = 400, 6
 STEPS, BATCH, RATE = 350, 128, 0.02
@@ -69,9 +69,12 @@ def chances(data: np.ndarray, net: Network) -> np.ndarray:
     """Chance of each language at each byte of ``data`` (steps x segments)."""
     ahead, _ = read_states(data, net.read[0], net.recur[0])
     back, _ = read_states(data[::-1], net.read[1], net.recur[1])
-    score = ahead[1:] @ net.out[0] + back[:0:-1] @ net.out[1] + net.bias
-    score = np.exp(score - score.max(axis=2, keepdims=True))
-    return score / score.sum(axis=2, keepdims=True)
+    # Languages come first while their scores are compared, which keeps numpy's inner loops long.
+    units = ahead.shape[2]
+    score = net.out[0].T @ ahead[1:].reshape(-1, units).T + net.out[1].T @ back[:0:-1].reshape(-1, units).T
+    score += net.bias[:, None]
+    score = np.exp(score - score.max(axis=0))
+    return (score / score.sum(axis=0)).T.reshape(*data.shape, -1)
 
 
 def slopes(data: np.ndarray, language: np.ndarray, net: Network) -> list[np.ndarray]:
