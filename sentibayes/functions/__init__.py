@@ -3,8 +3,6 @@
 from sentibayes.functions.text import (
     LABEL_SEPARATOR,
     clean_line,
-    is_valid_line,
-    line_fields,
     normalize_text,
     tokenize_clean_text,
     tokenize_text,
@@ -24,8 +22,6 @@ __all__ = [
     "clean_line",
     "format_weight",
     "is_finite",
-    "is_valid_line",
-    "line_fields",
     "log_likelihood",
     "log_prior",
     "normalize_text",

@@ -42,11 +42,6 @@ def clean_line(value: Column) -> Column:
     return F.replace(F.replace(trimmed, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
 
 
-def line_fields(cleaned: Column) -> Column:
-    """Split a cleaned line at the label separator, keeping empty fields."""
-    return F.split(cleaned, LABEL_SEPARATOR)
-
-
 def split_label(cleaned: Column) -> tuple[Column, Column, Column]:
     """``(text, label, has_label)`` of a cleaned line.
 
@@ -61,23 +56,18 @@ def split_label(cleaned: Column) -> tuple[Column, Column, Column]:
     return F.element_at(head_tail, 1), F.substring_index(after, LABEL_SEPARATOR, 1), has_label
 
 
-def is_valid_line(value: Column, fields: Column) -> Column:
-    """A line is valid when it is not NULL and a field after the first is non-empty.
-
-    Splitting with trailing empty fields dropped then leaves at least two fields,
-    and field 2 is the label.
-    """
-    rest = F.array_join(F.slice(fields, 2, F.greatest(F.size(fields), F.lit(1))), "")
-    return value.isNotNull() & (F.size(fields) >= 2) & (rest != "")
-
-
 def normalize_text(text: Column) -> Column:
     """Lower-case, then replace each character that is neither a token character
     (ASCII letter, digit, ``_``, ``(``, ``)``, ``+``) nor whitespace with one space."""
     return F.regexp_replace(F.lower(text), _NOT_TOKEN_OR_SPACE, " ")
 
 
-def _split_spaced(spaced: Column) -> Column:
+def space_separators(text: Column) -> Column:
+    """Lower-case text and turn each run of characters outside tokens into a single space."""
+    return F.regexp_replace(F.lower(text), _NON_TOKEN_RUN, " ")
+
+
+def split_spaced(spaced: Column) -> Column:
     """Tokens of text whose separator runs are already single spaces.
 
     ``' '`` alone was separators only and gives ``[]``; otherwise a trailing space is
@@ -96,7 +86,7 @@ def tokenize_clean_text(clean: Column) -> Column:
     yields a leading empty token; trailing empty strings are dropped; empty text
     gives ``['']`` and whitespace-only text gives ``[]``.
     """
-    return _split_spaced(F.regexp_replace(clean, _NON_TOKEN_RUN, " "))
+    return split_spaced(F.regexp_replace(clean, _NON_TOKEN_RUN, " "))
 
 
 def tokenize_text(text: Column) -> Column:
@@ -107,4 +97,4 @@ def tokenize_text(text: Column) -> Column:
     expression pass over the lower-cased text turns each separator run into a
     single space before the split.
     """
-    return _split_spaced(F.regexp_replace(F.lower(text), _NON_TOKEN_RUN, " "))
+    return split_spaced(space_separators(text))

@@ -5,7 +5,6 @@ from sentibayes.operators.counting import (
     class_document_counts,
     class_token_totals,
     count_corpus,
-    merge_token_counts,
     token_class_counts,
     totals_from_corpus_counts,
     vocabulary_size,
@@ -55,7 +54,6 @@ __all__ = [
     "evaluate_accuracy",
     "invalid_lines",
     "lookup_token_weights",
-    "merge_token_counts",
     "normalize_review_text",
     "parse_labeled_lines",
     "predict",

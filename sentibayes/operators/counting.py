@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentibayes.operators.parsing import POSITIVE_LABEL
+from sentibayes.operators.tokens import remove_stop_words
 
 
 def _class_flags(label_col: str) -> tuple[Column, Column]:
@@ -41,8 +42,7 @@ def count_corpus(tokenized: DataFrame, group_cols: Sequence[str] = (), label_col
         *[F.col(g) for g in group_cols], pos.alias("p"), neg.alias("n"), F.explode_outer(entries).alias("token")
     )
     if stop_words is not None:
-        stop = stop_words.select(F.col("word").alias("token")).distinct()
-        exploded = exploded.join(stop, "token", "left_anti")
+        exploded = remove_stop_words(exploded, stop_words)
     return exploded.groupBy(*group_cols, "token").agg(
         F.sum("p").alias("positive"), F.sum("n").alias("negative")
     )
@@ -56,14 +56,6 @@ def token_class_counts(occurrences: DataFrame, group_cols: Sequence[str] = ()) -
     )
 
 
-def merge_token_counts(*counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Add count tables of separate corpus shards or runs, token by token."""
-    union = counts[0]
-    for other in counts[1:]:
-        union = union.unionByName(other)
-    return token_class_counts(union, group_cols)
-
-
 def class_document_counts(docs: DataFrame, label_col: str = "label") -> DataFrame:
     """One row ``positive_docs, negative_docs``; documents without tokens count too."""
     is_pos = F.col(label_col) == F.lit(POSITIVE_LABEL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import normalize_text, tokenize_text, trim_control
+from sentibayes.functions.text import normalize_text, space_separators, split_spaced, trim_control
 
 
 def normalize_review_text(docs: DataFrame, text_col: str = "text", out_col: str = "clean_text") -> DataFrame:
@@ -14,8 +14,13 @@ def normalize_review_text(docs: DataFrame, text_col: str = "text", out_col: str
 
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
-    """Add the ordered unigram list of each document (repeats kept)."""
-    return docs.withColumn(out_col, tokenize_text(F.col(text_col)))
+    """Add the ordered unigram list of each document (repeats kept).
+
+    The split looks at the spaced text twice, so that text gets a projection of its own;
+    within one projection its regular expression would run twice for each document.
+    """
+    spaced = docs.withColumn("__spaced", space_separators(F.col(text_col)))
+    return spaced.withColumn(out_col, split_spaced(F.col("__spaced"))).drop("__spaced")
 
 
 def token_occurrences(tokenized: DataFrame, keys: list[str], tokens_col: str = "tokens",

@@ -12,16 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import clean_line, normalize_text, tokenize_text
+from sentibayes.functions.text import clean_line, normalize_text
 from sentibayes.functions.weights import log_prior
 from sentibayes.operators import counting
 from sentibayes.operators import model as nb
 from sentibayes.operators.counting import count_corpus, totals_from_corpus_counts
 from sentibayes.operators.parsing import POSITIVE_LABEL, with_parsed_fields
-from sentibayes.operators.tokens import clean_stop_words, tokenize_documents
+from sentibayes.operators.tokens import clean_stop_words, remove_stop_words, tokenize_documents
 from sentibayes.operators.tokens import token_occurrences as token_occurrences_of
 from sentibayes.runtime import materialize
-from sentibayes.sources.tables import distinct_by_key, read_review_lines, read_stop_word_lines
+from sentibayes.sources.tables import distinct_by_key, read_review_lines, read_stop_word_lines, read_table
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -93,9 +93,7 @@ def normalize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered unigram list of each valid review."""
-    return labelled_lines(spark, tables_dir).select(
-        "line_id", tokenize_text(F.col("text")).alias("tokens")
-    )
+    return tokenized_lines(spark, tables_dir).select("line_id", "tokens")
 
 
 def _training_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +116,8 @@ def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_stop_word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training token occurrences without those on the ``extended`` stop-word list."""
-    words = stop_words(spark, tables_dir, "extended").select(F.col("word").alias("token"))
-    return _training_occurrences(spark, tables_dir).join(words, "token", "left_anti").select(
+    words = stop_words(spark, tables_dir, "extended")
+    return remove_stop_words(_training_occurrences(spark, tables_dir), words).select(
         "line_id", "pos", "token", "positive", "negative"
     )
 
@@ -259,7 +257,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from sentibayes.operators.sketches import approx_vocabulary_size as estimate
 
-    parsed = with_parsed_fields(read_review_lines(spark, tables_dir, TRAIN)).filter(F.col("valid"))
+    lines = read_table(spark, tables_dir, "review_lines", key="line_id").filter(F.col("corpus") == TRAIN)
+    parsed = with_parsed_fields(lines).filter(F.col("valid"))
     return estimate(tokenize_documents(parsed.select("text")))
 
 

@@ -13,9 +13,7 @@ from sentibayes.operators.scoring import Model, evaluate_accuracy, lookup_token_
 from sentibayes.plans.corpus import VALIDATION, tokenized_lines
 from sentibayes.runtime import materialize, new_output_dir, require_new_folder
 from sentibayes.sources.tables import read_count_lines, read_count_runs, read_model_lines
-from sentibayes.sources.token_lines import parse_count_lines, parse_model_lines, write_model
-
-WEIGHTS = ["positive", "negative", "positive_prior", "negative_prior"]
+from sentibayes.sources.token_lines import latest_weights, parse_count_lines, parse_model_lines
 
 
 # ---------------------------------------------------------------- saved counts
@@ -105,7 +103,7 @@ def resume_training_from_counts(spark: SparkSession, tables_dir: str, out_dir: s
     require_new_folder(spark, out)
     count_line_quarantine(spark, tables_dir).write.parquet(f"{out}/quarantine")
     docs = read_count_runs(spark, tables_dir).select("run_id", "positive_docs", "negative_docs")
-    model = _model_from_grouped_counts(run_token_counts(spark, tables_dir), docs, "run_id")
+    model = _model_from_grouped_counts(materialize(run_token_counts(spark, tables_dir)), docs, "run_id")
     _write_per_group(model, "run_id", f"{out}/models")
     return model
 
@@ -131,7 +129,7 @@ def model_from_merged_counts(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or new_output_dir(spark, "model_from_merged_counts")
     require_new_folder(spark, out)
     count_line_quarantine(spark, tables_dir).write.parquet(f"{out}/quarantine")
-    merged = merge_saved_token_counts(spark, tables_dir)
+    merged = materialize(merge_saved_token_counts(spark, tables_dir))
     counts = merged.select("corpus_name", "token", "positive", "negative")
     docs = merged.select("corpus_name", "positive_docs", "negative_docs").distinct()
     model = _model_from_grouped_counts(counts, docs, "corpus_name")
@@ -140,7 +138,10 @@ def model_from_merged_counts(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def _write_per_group(model: DataFrame, group: str, path: str) -> None:
-    """Write each group's model as ``token;json`` lines into its own sub-folder, in token order."""
+    """Write each group's model as ``token;json`` lines into its own sub-folder, in token order.
+
+    Rows are split into ranges of group and token, so many tasks write a large group's files.
+    """
     record = F.to_json(F.struct(
         F.col("token"),
         format_weight(F.col("positive")).alias("positive"),
@@ -150,7 +151,8 @@ def _write_per_group(model: DataFrame, group: str, path: str) -> None:
     ))
     text = model.select(F.col(group).cast("string").alias(group), "token",
                         F.concat(F.col("token"), F.lit(";"), record).alias("value"))
-    text.repartition(group).sortWithinPartitions(group, "token").select(group, "value").write.partitionBy(group).text(path)
+    ranges = text.repartitionByRange(group, "token").sortWithinPartitions(group, "token")
+    ranges.select(group, "value").write.partitionBy(group).text(path)
 
 
 # ---------------------------------------------------------------- saved models
@@ -163,11 +165,7 @@ def parsed_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weight row per saved model and token; non-object lines are skipped and the
     line with the largest ``line_no`` wins for a repeated token."""
-    parsed = parsed_model_lines(spark, tables_dir).filter(F.col("is_object"))
-    latest = parsed.groupBy("model_id", "token").agg(
-        F.max_by(F.struct(*WEIGHTS), F.col("line_no")).alias("w")
-    )
-    return latest.select("model_id", "token", *[F.col(f"w.{c}").alias(c) for c in WEIGHTS])
+    return latest_weights(parsed_model_lines(spark, tables_dir), "line_no", ["model_id"])
 
 
 def newest_model_id(spark: SparkSession, tables_dir: str) -> int | None:

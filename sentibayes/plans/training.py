@@ -40,14 +40,19 @@ def _write_totals(spark: SparkSession, totals: counting.CorpusTotals, path: str)
     spark.createDataFrame(row, ", ".join(f"{c} long" for c in TOTALS_COLUMNS)).coalesce(1).write.json(path)
 
 
+def save_trained(spark: SparkSession, trained: nb.TrainedModel, out: str) -> None:
+    """Write a model with the counts and totals behind it."""
+    write_token_counts(trained.counts, f"{out}/counts")
+    _write_totals(spark, trained.totals, f"{out}/totals")
+    write_model(trained.weights, f"{out}/model")
+
+
 def _train_and_save(spark: SparkSession, tables_dir: str, out: str,
                     stop_list: str | None = None, quarantine_corpus: str | None = TRAIN) -> nb.TrainedModel:
     quarantined_lines(spark, tables_dir, quarantine_corpus).write.parquet(f"{out}/quarantine")
     words = stop_words(spark, tables_dir, stop_list) if stop_list else None
     trained = nb.train_from_counts(training_counts(spark, tables_dir, stop_words=words))
-    write_token_counts(trained.counts, f"{out}/counts")
-    _write_totals(spark, trained.totals, f"{out}/totals")
-    write_model(trained.weights, f"{out}/model")
+    save_trained(spark, trained, out)
     return trained
 
 

@@ -76,17 +76,11 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "BROADCAST_MODEL_ROWS_CONF",
     "OUTPUT_DIR_CONF",
     "broadcast_model_rows",
     "checkpoint_dir",
-    "local_path",
     "materialize",
     "new_output_dir",
     "output_root",

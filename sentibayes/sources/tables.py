@@ -41,24 +41,34 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
 def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows with equal keys are exact copies.
 
-    Planned as a hash aggregate on the key: copies inside a partition are merged
-    before the shuffle, and the output is hash-partitioned by the key, which later
-    per-key aggregations reuse without another exchange.
+    Spark plans this as a sort-based aggregate, because the kept columns are strings.  On rows
+    that are already partitioned by the key (``partition_by_key``) it sorts once; otherwise it
+    sorts before and after the shuffle.
     """
     cols = [keys] if isinstance(keys, str) else list(keys)
     return df.dropDuplicates(cols)
 
 
+def partition_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by the key on which its copies are dropped.
+
+    Filters and column pruning reach the scan below the exchange.  A scan of few splits gets a
+    fixed number of partitions, so that small tables are still tokenized in parallel.
+    """
+    spread = spread_by_key(df, key)
+    return df.repartition(key) if spread is df else spread
+
+
 def read_review_lines(spark: SparkSession, tables_dir: str, corpus: str | None = None) -> DataFrame:
     """Raw corpus lines; optionally only one corpus (``train`` or ``validation``)."""
-    df = read_table(spark, tables_dir, "review_lines", key="line_id")
+    df = partition_by_key(read_table(spark, tables_dir, "review_lines"), "line_id")
     if corpus is not None:
         df = df.filter(F.col("corpus") == corpus)
     return df
 
 
 def read_incoming_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "incoming_reviews", key="review_id")
+    return partition_by_key(read_table(spark, tables_dir, "incoming_reviews"), "review_id")
 
 
 def read_stop_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

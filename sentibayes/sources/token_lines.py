@@ -11,6 +11,8 @@ exactly, so damaged lines are classified instead of silently turning into NULL f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +103,16 @@ def parse_model_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return df.drop("__json", "__v")
 
 
+def latest_weights(parsed: DataFrame, position: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """One weight row per token (and group): lines that are no objects are skipped, and the line
+    with the largest ``position`` wins for a repeated token."""
+    names = [name for _, name in _WEIGHT_FIELDS]
+    latest = parsed.filter(F.col("is_object")).groupBy(*group_cols, "token").agg(
+        F.max_by(F.struct(*names), F.col(position)).alias("w")
+    )
+    return latest.select(*group_cols, "token", *[F.col(f"w.{name}").alias(name) for name in names])
+
+
 def count_line() -> Column:
     """The saved line of a count row: ``token;{"token":..,"positive":n,"negative":n}``."""
     record = F.to_json(F.struct(F.col("token"), F.col("positive").cast("bigint").alias("positive"),
@@ -182,3 +194,12 @@ def read_model(spark: SparkSession, path: str) -> DataFrame:
     if repeated:
         raise ValueError(f"token saved twice: {repeated[0]['token']!r}")
     return weights
+
+
+def read_latest_weights(spark: SparkSession, path: str) -> DataFrame:
+    """Load saved model files that may be damaged: skip lines that are no objects, and let the
+    later line win for a repeated token, with files in the order of their names."""
+    # Rows of one split have rising ids; splits are ordered by file and start.
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(position.alias("position"), "value")
+    return latest_weights(parse_model_lines(lines), "position")

@@ -10,8 +10,11 @@ running counts) is restored.
 Re-delivered copies (same ``line_id`` / ``review_id``) are dropped with a
 ``dropDuplicates`` on the key.  It has no watermark, because a copy may arrive at any
 delay and late rows must never be dropped; the seen keys live in the state store,
-partitioned by key across ``spark.sql.shuffle.partitions`` (use the RocksDB state
-store provider for large key sets).
+partitioned by key across ``spark.sql.shuffle.partitions``, in RocksDB unless the session names
+another provider, so that they need not fit in the executors' memory.
+
+Running totals (token counts, day totals) are kept as one snapshot per micro-batch: a batch reads
+the snapshot before it and its own rows, never the whole history.
 
 Outputs are tables written per micro-batch under ``batch=<id>``.  A replayed batch
 after a failure rewrites its own folder with the same rows, so outputs are exactly
@@ -31,12 +34,17 @@ from sentibayes.operators.counting import count_corpus
 from sentibayes.operators.parsing import with_parsed_fields
 from sentibayes.operators.scoring import Model, score_documents
 from sentibayes.operators.tokens import tokenize_documents
-from sentibayes.runtime import materialize, new_output_dir, path_exists
+from sentibayes.runtime import new_output_dir, path_exists
 from sentibayes.sources.token_lines import model_lines_text
 
 TRAIN = "train"
 VALIDATION = "validation"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+HEAP_STATE_STORE = f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = f"{_STATE_PACKAGE}.RocksDBStateStoreProvider"
+
 
 # ---------------------------------------------------------------- sources and sinks
 
@@ -65,9 +73,40 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
+def _previous_snapshot(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """The totals as the batch before left them (no rows before the first batch)."""
+    path = f"{table_dir}/batch={batch_id - 1}"
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The totals as the latest batch left them."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    tables = spark.read.schema(f"{schema}, batch int").parquet(table_dir)
+    newest = tables.agg(F.max("batch")).first()[0]
+    return tables.filter(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def _run(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame, int], None],
          output_mode: str = "append") -> StreamingQuery:
-    query = (
+    conf = query_df.sparkSession.conf
+    # A query copies the settings of its session when it starts.
+    own_provider = conf.get(STATE_STORE_CONF, HEAP_STATE_STORE) == HEAP_STATE_STORE
+    if own_provider:
+        conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = _start(query_df, out, name, handler, output_mode)
+    finally:
+        if own_provider:
+            conf.unset(STATE_STORE_CONF)
+    query.awaitTermination()
+    return query
+
+
+def _start(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame, int], None],
+           output_mode: str) -> StreamingQuery:
+    return (
         query_df.writeStream.queryName(f"{name}_{abs(hash(out)) % 10**8}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -75,8 +114,6 @@ def _run(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame,
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return query
 
 
 def _distinct_lines(lines: DataFrame, corpus: str | None) -> DataFrame:
@@ -125,11 +162,13 @@ PREDICTION_SCHEMA = ("review_id long, title_id long, submitted_at timestamp, pos
 
 
 def stream_classify(spark: SparkSession, source_dir: str, model: Model, out: str,
-                    files_per_batch: int | None = None) -> str:
+                    files_per_batch: int | None = None,
+                    on_batch: Callable[[int], None] | None = None) -> str:
     """Classify incoming reviews as they arrive; predictions go to ``{out}/predictions``.
 
     Every review id is classified once, whatever its arrival delay; reviews with
-    NULL text are left out (and written to ``{out}/skipped_null_text``).
+    NULL text are left out (and written to ``{out}/skipped_null_text``).  ``on_batch`` runs
+    after each batch is written.
     """
     reviews = read_stream(spark, source_dir, "incoming_reviews", files_per_batch)
     once = reviews.select("review_id", "title_id", "submitted_at", "text").dropDuplicates(["review_id"])
@@ -143,6 +182,8 @@ def stream_classify(spark: SparkSession, source_dir: str, model: Model, out: str
         _write_batch(scored.select("review_id", "title_id", "submitted_at", "positive_score", "negative_score",
                                    "prediction", "matched_tokens"), f"{out}/predictions", batch_id)
         batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     _run(once, out, "classify", handle)
     return f"{out}/predictions"
@@ -172,21 +213,42 @@ def daily_title_sentiment(predictions: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_title_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily positive-prediction counts per title, current after every micro-batch.
+DAY_TOTALS_SCHEMA = "title_id long, day date, reviews long, pos_reviews long"
+
 
-    Each batch classifies its new reviews; day totals are the sums of the per-batch
-    predictions, so a late review still counts in its own day.
+def stream_day_totals(spark: SparkSession, source_dir: str, model: Model, out: str,
+                      files_per_batch: int | None = None) -> str:
+    """Classify arriving reviews and keep totals per title and day in ``{out}/day_totals``.
+
+    Each batch adds its reviews to the totals before it, so a late review still counts in its
+    own day.
     """
+    totals_dir = f"{out}/day_totals"
+
+    def add_batch(batch_id: int) -> None:
+        new = daily_title_sentiment(spark.read.parquet(f"{out}/predictions/batch={batch_id}"))
+        both = _previous_snapshot(spark, totals_dir, batch_id, DAY_TOTALS_SCHEMA).unionByName(new)
+        totals = both.groupBy("title_id", "day").agg(
+            F.sum("reviews").alias("reviews"), F.sum("pos_reviews").alias("pos_reviews")
+        )
+        _write_batch(totals, totals_dir, batch_id)
+
+    stream_classify(spark, source_dir, model, out, files_per_batch, on_batch=add_batch)
+    return totals_dir
+
+
+def stream_daily_title_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily positive-prediction counts per title, current after every micro-batch."""
     out = out_dir or new_output_dir(spark, "stream_daily_title_sentiment")
-    path = stream_classify(spark, tables_dir, _newest_saved_model(spark, tables_dir), out)
-    return daily_title_sentiment(read_batches(spark, path, PREDICTION_SCHEMA))
+    path = stream_day_totals(spark, tables_dir, _newest_saved_model(spark, tables_dir), out)
+    return latest_snapshot(spark, path, DAY_TOTALS_SCHEMA)
 
 
 # ---------------------------------------------------------------- running counts and model
 
 
-COUNT_SCHEMA = "token string, positive long, negative long, batch int"
+COUNT_SCHEMA = "token string, positive long, negative long"
+MODEL_SCHEMA = "token string, positive double, negative double, positive_prior double, negative_prior double"
 
 
 def stream_counts(spark: SparkSession, source_dir: str, out: str, files_per_batch: int | None = None,
@@ -194,8 +256,8 @@ def stream_counts(spark: SparkSession, source_dir: str, out: str, files_per_batc
     """Keep per-token class counts of the training corpus current as lines arrive.
 
     The counts are a streaming aggregation: running totals per token live in the
-    state store, and each micro-batch emits the tokens it changed (update mode) into
-    the changelog table ``{out}/count_updates``.  The row with ``token`` NULL carries
+    state store, and each micro-batch emits the tokens it changed (update mode), which replace
+    those of the snapshot before it in ``{out}/counts``.  The row with ``token`` NULL carries
     the document counts.  ``on_batch`` runs after each batch is written.
     """
     lines = _distinct_lines(read_stream(spark, source_dir, "review_lines", files_per_batch), TRAIN)
@@ -203,26 +265,22 @@ def stream_counts(spark: SparkSession, source_dir: str, out: str, files_per_batc
     counts = count_corpus(tokenize_documents(valid))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/count_updates", batch_id)
+        before = _previous_snapshot(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
+        both = before.withColumn("changed", F.lit(False)).unionByName(batch.withColumn("changed", F.lit(True)))
+        latest = both.groupBy("token").agg(F.max_by(F.struct("positive", "negative"), "changed").alias("c"))
+        _write_batch(latest.select("token", "c.positive", "c.negative"), f"{out}/counts", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
     _run(counts, out, "counts", handle, output_mode="update")
-    return f"{out}/count_updates"
-
-
-def current_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """Latest totals per token from a count changelog (token NULL: document counts)."""
-    updates = read_batches(spark, updates_dir, COUNT_SCHEMA)
-    latest = updates.groupBy("token").agg(F.max_by(F.struct("positive", "negative"), F.col("batch")).alias("c"))
-    return latest.select("token", F.col("c.positive").alias("positive"), F.col("c.negative").alias("negative"))
+    return f"{out}/counts"
 
 
 def stream_token_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-token class counts of the training corpus maintained while lines stream in."""
     out = out_dir or new_output_dir(spark, "stream_token_counts")
     path = stream_counts(spark, tables_dir, out)
-    return current_counts(spark, path).filter(F.col("token").isNotNull())
+    return latest_snapshot(spark, path, COUNT_SCHEMA).filter(F.col("token").isNotNull())
 
 
 def stream_train(spark: SparkSession, source_dir: str, out: str, files_per_batch: int | None = None) -> str:
@@ -231,11 +289,8 @@ def stream_train(spark: SparkSession, source_dir: str, out: str, files_per_batch
     After each micro-batch the current counts are turned into a model, written to
     ``{out}/models/batch=<id>`` as ``token;json`` lines and as a table.
     """
-    updates_dir = f"{out}/count_updates"
-
     def publish(batch_id: int) -> None:
-        counts = materialize(current_counts(spark, updates_dir))
-        trained = nb.train_from_counts(counts)
+        trained = nb.train_from_counts(spark.read.parquet(f"{out}/counts/batch={batch_id}"))
         trained.weights.write.mode("overwrite").parquet(f"{out}/model_tables/batch={batch_id}")
         lines = model_lines_text(trained.weights)
         lines.orderBy("token").select("line").write.mode("overwrite").text(f"{out}/models/batch={batch_id}")
@@ -244,20 +299,10 @@ def stream_train(spark: SparkSession, source_dir: str, out: str, files_per_batch
     return f"{out}/model_tables"
 
 
-def latest_model(spark: SparkSession, model_tables_dir: str) -> DataFrame:
-    """The model published after the latest micro-batch."""
-    empty = "token string, positive double, negative double, positive_prior double, negative_prior double"
-    if not path_exists(spark, model_tables_dir):
-        return spark.createDataFrame([], empty)
-    tables = spark.read.parquet(model_tables_dir)
-    newest = tables.agg(F.max("batch")).first()[0]
-    return tables.filter(F.col("batch") == F.lit(newest)).drop("batch")
-
-
 def stream_train_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model kept current while training lines stream in; equals a batch training run."""
     out = out_dir or new_output_dir(spark, "stream_train_job")
-    return latest_model(spark, stream_train(spark, tables_dir, out))
+    return latest_snapshot(spark, stream_train(spark, tables_dir, out), MODEL_SCHEMA)
 
 
 # ---------------------------------------------------------------- running accuracy

@@ -14,8 +14,20 @@ from pyspark.sql import functions as F
 
 from sentibayes.operators import parse_labeled_lines, train
 from sentibayes.operators.tokens import clean_stop_words
+from sentibayes.plans.text_folders import (
+    classify_lines,
+    documents_to_corpus_files,
+    evaluate_on_files,
+    train_on_files,
+)
 from sentibayes.sources.text_files import read_corpus, read_stopwords
-from sentibayes.sources.token_lines import read_model, read_token_counts, write_model, write_token_counts
+from sentibayes.sources.token_lines import (
+    read_latest_weights,
+    read_model,
+    read_token_counts,
+    write_model,
+    write_token_counts,
+)
 
 # Invented review lines, including a repeated line, a CRLF ending and lines without a label.
 CORPUS = ["Good good film@@@@POS", "good fun!@@@@POS", "bad film@@@@NEG\r", "Bad, bad.@@@@NEG",
@@ -77,3 +89,56 @@ def test_sinks_refuse_an_existing_folder(spark):
     trained = train(parse_labeled_lines(spark.createDataFrame([(1, "a@@@@POS")], "line_id long, value string")))
     with pytest.raises(FileExistsError):
         write_model(trained.weights, folder)
+
+
+def test_text_folder_jobs_train_evaluate_and_classify(spark, scratch):
+    # Invented reviews; "the" is a stop word, and the last line of the second file has no end.
+    _write(f"{scratch}", "train.txt", ["the good film@@@@POS", "the bad film@@@@NEG\r", "no label", "good@@@@POS"])
+    _write(f"{scratch}", "stop.txt", [" The "])
+    _write(f"{scratch}", "valid.txt", ["good@@@@POS", "bad@@@@NEG", "bad@@@@neutral", "", "good@@@@POS"])
+    _write(f"{scratch}", "free.txt", ["Good!", "", "unheard", "Good!"])
+    out = f"{scratch}/out"
+    model = {r.token: r for r in train_on_files(spark, f"{scratch}/train.txt", out, f"{scratch}/stop.txt").collect()}
+    assert set(model) == {"good", "bad", "film"}
+    # 3 tokens of class POS, 3 in the vocabulary, and "good" twice: ln(3 / 6).
+    assert model["good"].positive == -0.693147 and model["good"].positive_prior == -0.405465
+    saved = {r.token: r for r in read_model(spark, f"{out}/model").collect()}
+    assert saved == model
+    assert {tuple(r) for r in read_token_counts(spark, f"{out}/counts").collect()} == {
+        ("good", 2, 0), ("bad", 0, 1), ("film", 1, 1)}
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.file.rsplit("/", 1)[1], r.reason, r.value) for r in bad] == [("train.txt", "no_label", "no label")]
+
+    accuracy = evaluate_on_files(spark, f"{scratch}/valid.txt", f"{out}/model", f"{scratch}/eval").collect()
+    assert [tuple(r) for r in accuracy] == [(4, 3, 0.75)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/eval/quarantine").collect()] == ["blank"]
+    rows = [tuple(r) for r in classify_lines(spark, f"{scratch}/free.txt", f"{out}/model").collect()]
+    good = ("Good!", -1.098612, -2.70805, "POS")
+    assert sorted(rows) == [("", 0.0, 0.0, "POS"), good, good, ("unheard", 0.0, 0.0, "POS")]
+    with pytest.raises(FileExistsError):
+        train_on_files(spark, f"{scratch}/train.txt", out)
+
+
+def test_damaged_model_files_load_with_the_later_line(spark, scratch):
+    # Made-up damage: a line that is no object, and a token on lines of two files.
+    line = 'a;{"token":"a","positive":"%s","negative":"-1.0","positivePrior":"-0.5","negativePrior":"-0.5"}'
+    os.mkdir(f"{scratch}/model")
+    _write(f"{scratch}/model", "part-1", [line % "-3.0", "b;[1]"])
+    _write(f"{scratch}/model", "part-0", [line % "-1.0", line % "-2.0"])
+    assert [tuple(r) for r in read_latest_weights(spark, f"{scratch}/model").collect()] == [("a", -3.0, -1.0, -0.5, -0.5)]
+
+
+def test_documents_become_corpus_files(spark, scratch):
+    docs = [(1, "a\nb@@@@c", 1), (5, "", 0), (6, None, 1), (7, "x", None), (8, "É ", 0)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    tables.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    tables.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    out = f"{scratch}/out"
+    rows = {tuple(r) for r in documents_to_corpus_files(spark, scratch, out).collect()}
+    assert rows == {(1, "train", "POS", "a b    c@@@@POS"), (5, "validation", "NEG", "@@@@NEG"),
+                    (8, "train", "NEG", "É @@@@NEG")}
+    assert {r.value for r in read_corpus(spark, f"{out}/lines/corpus=train").collect()} == {
+        "a b    c@@@@POS", "É @@@@NEG"}
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/left_out").collect()} == {(6, "no_text"), (7, "no_class")}
+    with pytest.raises(FileExistsError):
+        documents_to_corpus_files(spark, scratch, out)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from sentibayes.plans import incoming_sql
+from sentibayes.plans import incoming_sql, training_sql
 from sentibayes.plans.saved import newest_model
 from sentibayes.streaming import jobs
 from tests.compare import PROJECT_TABLES, diff_rows, duckdb_rows
@@ -87,3 +87,26 @@ def test_folder_tables_stream_like_single_files(spark, small):
     for job in (jobs.stream_token_counts, jobs.stream_classify_job, jobs.stream_quarantine_invalid_lines):
         whole, parts = ([tuple(r) for r in job(spark, d).collect()] for d in (small, source))
         assert whole and diff_rows(parts, whole) == []
+
+
+def test_running_totals_resume_like_one_run(spark, small):
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    model = newest_model(spark, small)
+    files = {t: _arrivals(small, t) for t in ("review_lines", "incoming_reviews")}
+    for table, parts in files.items():
+        os.mkdir(f"{source}/{table}.parquet")
+        for i in (0, 1):
+            pq.write_table(parts[i], f"{source}/{table}.parquet/part-{i}.parquet")
+    jobs.stream_train(spark, source, f"{out}/train", files_per_batch=1)
+    jobs.stream_day_totals(spark, source, model, f"{out}/days", files_per_batch=1)
+    for table, parts in files.items():
+        pq.write_table(parts[2], f"{source}/{table}.parquet/part-2.parquet")
+    tables = jobs.stream_train(spark, source, f"{out}/train", files_per_batch=1)
+    totals = jobs.stream_day_totals(spark, source, model, f"{out}/days", files_per_batch=1)
+    for path, schema, sql in ((tables, jobs.MODEL_SCHEMA, training_sql.TRAIN_JOB_SQL),
+                              (totals, jobs.DAY_TOTALS_SCHEMA, incoming_sql.DAILY_TITLE_SENTIMENT_SQL)):
+        assert len([d for d in os.listdir(path) if d.startswith("batch=")]) == 3
+        columns, expected = duckdb_rows(small, sql, PROJECT_TABLES)
+        rows = [tuple(r) for r in jobs.latest_snapshot(spark, path, schema).select(*columns).collect()]
+        assert diff_rows(rows, expected) == []
