@@ -165,10 +165,10 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of each document: counts by kind, their places, and how many look live or copied."""
     found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    counts = {k: F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k in BASE}
+    kinds = F.transform("spans", lambda s: s["kind"])
     return found.select(
         "doc_id",
-        *(n.alias(f"n_{k}") for k, n in counts.items()),
+        *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE),
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),

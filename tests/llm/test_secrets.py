@@ -1,11 +1,12 @@
 """Secret search against plain regular expressions.  All credentials here are made up for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from sentibayes.llm.secrets import find_secrets, redact_secrets
+from sentibayes.llm.secrets import document_secrets, find_secrets, redact_secrets
 
 PLAIN = {
     "assign": (
@@ -65,3 +66,18 @@ def test_copied_examples_and_live_secrets(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert find_secrets(docs).count() == redact_secrets(docs).count() == 0
+
+
+def test_document_table_with_counts_and_places(spark, scratch):
+    texts = ["é token=abcdef1 AKIA" + "B" * 16, "0a" * 12 + " secret: " + "0b" * 12, None, "password=abc"]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: r for r in document_secrets(spark, scratch).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        spans = plain_spans(text)
+        kinds = [kind for kind, _, _ in spans]
+        assert [got[i][f"n_{k}"] for k in PLAIN] == [kinds.count(k) for k in PLAIN]
+        listed = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        assert got[i]["spans"] == listed
+        assert got[i]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
