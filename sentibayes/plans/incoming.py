@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentibayes.operators.scoring import Model, score_documents
+from sentibayes.operators.scoring import Model, lookup_token_weights, score_documents
 from sentibayes.operators.tokens import tokenize_documents
 from sentibayes.plans.saved import newest_model
 from sentibayes.runtime import new_output_dir, require_new_folder
@@ -84,6 +84,30 @@ def unknown_token_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def explain_classifications(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """The known tokens that speak most for the predicted class of each incoming review.
+
+    A token's contribution is its weight for the predicted class less that for the other one,
+    times its occurrences.  Only contributions above 0 are ranked, so a review may have fewer
+    than ``top`` rows or none.
+    """
+    docs = incoming_documents(spark, tables_dir, ())
+    model = newest_model(spark, tables_dir)
+    predictions = classify_reviews(docs, model, ()).select("review_id", "prediction")
+    known = lookup_token_weights(docs, model, ["review_id"]).filter("found")
+    tokens = known.groupBy("review_id", "token").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.first(F.col("positive") - F.col("negative")).alias("lean")
+    )
+    toward = F.when(F.col("prediction") == "POS", F.col("lean")).otherwise(-F.col("lean"))
+    scored = tokens.join(predictions, "review_id").withColumn(
+        "contribution", F.round(F.col("occurrences") * toward, 6)
+    )
+    counted = scored.filter((F.col("contribution") > 0) & ~F.isnan("contribution"))
+    order = Window.partitionBy("review_id").orderBy(F.desc("contribution"), "token")
+    ranked = counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return ranked.select("review_id", "rank", "prediction", "token", "occurrences", "contribution")
+
+
 def score_margin_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of ``positive_score - negative_score`` over reviews with evidence.
 

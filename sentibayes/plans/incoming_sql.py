@@ -33,3 +33,13 @@ days AS (SELECT p.title_id, CAST(timezone('UTC', r.submitted_at) AS DATE) AS day
                            ORDER BY review_id) r USING (review_id))
 SELECT title_id, day, count(*)::BIGINT AS reviews, count_if(prediction = 'POS')::BIGINT AS pos_reviews
 FROM days GROUP BY title_id, day"""
+
+EXPLAIN_CLASSIFICATIONS_SQL = f"""WITH {_INCOMING},
+parts AS (SELECT v.review_id, v.token, p.prediction, count(*)::BIGINT AS occurrences,
+                 round(count(*) * any_value(CASE WHEN p.prediction = 'POS' THEN m.positive - m.negative
+                                                 ELSE m.negative - m.positive END), 6) AS contribution
+          FROM vocc v JOIN saved m USING (token) JOIN pred p USING (review_id)
+          GROUP BY v.review_id, v.token, p.prediction),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY contribution DESC, encode(token)) AS place
+           FROM parts WHERE contribution > 0)
+SELECT review_id, place::INTEGER AS rank, prediction, token, occurrences, contribution FROM ranked WHERE place <= 5"""

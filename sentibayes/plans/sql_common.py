@@ -19,7 +19,7 @@ lines_split AS (
   SELECT *, string_split(cl, '@@@@') AS parts FROM lines_clean
 ),
 lines AS (
-  SELECT line_id, corpus, shard, line_no, title_id, value, cl,
+  SELECT line_id, corpus, shard, line_no, title_id, loaded_at, value, cl,
          COALESCE(value IS NOT NULL AND len(parts) >= 2 AND array_to_string(parts[2:], '') <> '', false) AS valid,
          CASE WHEN value IS NULL THEN 'null' WHEN cl = '' THEN 'blank' ELSE 'no_label' END AS reason,
          parts[1] AS text, parts[2] AS label
@@ -40,7 +40,7 @@ def tokens_of(text: str) -> str:
 # Valid lines with tokens.
 TOKENS = LINES + f""",
 toks AS (
-  SELECT line_id, corpus, shard, line_no, title_id, text, label, {tokens_of('text')} AS tokens
+  SELECT line_id, corpus, shard, line_no, title_id, loaded_at, text, label, {tokens_of('text')} AS tokens
   FROM lines WHERE valid
 )"""
 

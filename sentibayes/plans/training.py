@@ -8,7 +8,7 @@ return the main result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentibayes.operators import counting
@@ -175,9 +175,76 @@ def accuracy_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def validation_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well margins rank positive validation lines above negative ones.
+
+    The share of pairs of a positive and a negative line in which the positive one has the
+    larger margin, an equal one counting half; NULL when either kind is missing.  Lines are
+    counted per margin and running sums are taken in steps of one unit, each of which holds at
+    most a million different six-decimal margins, so no task sorts all lines.
+    """
+    preds = validation_predictions(spark, tables_dir, _fresh_model(spark, tables_dir))
+    margin = F.round(F.col("positive_score") - F.col("negative_score"), 6)
+    is_pos = F.col("label") == "POS"
+    counts = preds.groupBy(margin.alias("margin")).agg(
+        F.count_if(is_pos).alias("positives"), F.count_if(~is_pos).alias("negatives")
+    )
+    counts = materialize(counts.withColumn("unit", F.floor("margin")))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    units = counts.groupBy("unit").agg(F.sum("negatives").alias("in_unit"))
+    units = units.select("unit", F.sum("in_unit").over(before.orderBy("unit")).alias("lower_units"))
+    lower = F.sum("negatives").over(before.partitionBy("unit").orderBy("margin"))
+    ranked = counts.withColumn("lower", lower).join(units, "unit")
+    below = F.coalesce("lower", F.lit(0)) + F.coalesce("lower_units", F.lit(0))
+    # Twice the pairs won, as whole numbers that no order of addition changes.
+    won = F.col("positives").cast("decimal(18,0)") * (2 * below + F.col("negatives")).cast("decimal(18,0)")
+    totals = ranked.agg(
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("negatives"), F.lit(0)).alias("negatives"),
+        F.sum(won).cast("double").alias("won"),
+    )
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return totals.select("positives", "negatives", F.try_divide("won", 2 * pairs).alias("auc"))
+
+
 # ---------------------------------------------------------------- experiments
 
 
+def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on each month's training lines of a model trained on all lines loaded before it.
+
+    Months are calendar months (UTC) of ``loaded_at``.  The corpus is counted once per month;
+    a token's running counts hold from the month after one in which it comes up to the next
+    such month.  The first month has an empty model, which predicts ``POS``.
+    """
+    lines = tokenized_lines(spark, tables_dir, TRAIN, ["loaded_at"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    lines = lines.withColumn("month", F.trunc(day, "month"))
+    per_month = materialize(count_corpus(lines, group_cols=["month"]))
+    # One row per calendar month.
+    months = sorted(r["month"] for r in per_month.filter("token IS NULL").select("month").collect())
+    later = F.filter(
+        F.array(*[F.lit(m) for m in months]).cast("array<date>"),
+        lambda m: (m > F.col("month")) & (F.col("next").isNull() | (m <= F.col("next"))),
+    )
+    by_month = Window.partitionBy("token").orderBy("month")
+    running = per_month.select(
+        "token",
+        "month",
+        F.lead("month").over(by_month).alias("next"),
+        F.sum("positive").over(by_month).alias("positive"),
+        F.sum("negative").over(by_month).alias("negative"),
+    )
+    earlier = materialize(running.select(F.explode(later).alias("month"), "token", "positive", "negative"))
+    totals = _grouped_totals(earlier, "month")
+    model = Model.of(nb.build_grouped_model(earlier.filter(F.col("token").isNotNull()), totals, ["month"]))
+    preds = score_documents(lines, model, ["line_id"], group_cols=["month"], carry=["label"])
+    trained_on = totals.select("month", (F.col("positive_docs") + F.col("negative_docs")).alias("train_lines"))
+    return evaluate_accuracy(preds, ["month"]).join(trained_on, "month", "left").select(
+        "month", F.coalesce("train_lines", F.lit(0)).alias("train_lines"), "total", "correct", "accuracy"
+    )
+
+
 def _grouped_totals(corpus_counts: DataFrame, group: str) -> DataFrame:
     return totals_from_corpus_counts(corpus_counts, [group])
 

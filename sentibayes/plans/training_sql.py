@@ -68,3 +68,11 @@ SELECT title_id, count(*)::BIGINT AS total, count_if(label = prediction)::BIGINT
        count_if(label = prediction)::DOUBLE / count(*) AS accuracy,
        count_if(prediction = 'POS')::DOUBLE / count(*) AS pos_share
 FROM pred GROUP BY title_id"""
+
+VALIDATION_ROC_AUC_SQL = f"""WITH {VALIDATION},
+margins AS (SELECT label = 'POS' AS positive, round(positive_score - negative_score, 6) AS margin FROM pred),
+pairs AS (SELECT avg(CASE WHEN p.margin > n.margin THEN 1.0 WHEN p.margin = n.margin THEN 0.5 ELSE 0.0 END) AS auc
+          FROM margins p JOIN margins n ON p.positive AND NOT n.positive)
+SELECT count_if(positive)::BIGINT AS positives, count_if(NOT positive)::BIGINT AS negatives,
+       (SELECT auc FROM pairs) AS auc
+FROM margins"""

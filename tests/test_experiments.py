@@ -40,6 +40,23 @@ def test_cross_validation_equals_fold_by_fold_training(spark, data_dir, which):
     assert diff_rows(got, expected) == []
 
 
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_backtest_equals_month_by_month_training(spark, data_dir, which):
+    tables = f"{data_dir}/{which}"
+    got = sorted(tuple(r) for r in training.monthly_backtest(spark, tables).collect())
+    month = "date_trunc('month', timezone('UTC', loaded_at))"
+    expected = []
+    for first, *_ in got:
+        sql = _accuracy_sql(f"corpus = 'train' AND {month} < DATE '{first}'", f"corpus = 'train' AND {month} = DATE '{first}'")
+        _, rows = duckdb_rows(tables, sql, PROJECT_TABLES)
+        train_lines, _vocab, total, correct, accuracy = rows[0]
+        expected.append((first, train_lines, total, correct, accuracy))
+    assert diff_rows(got, expected) == []
+    assert [r[1] for r in got] == [sum(r[2] for r in got[:i]) for i in range(len(got))]
+    sql = f"WITH {TOKENS} SELECT count(*) FROM toks WHERE corpus = 'train'"
+    assert sum(r[2] for r in got) == duckdb_rows(tables, sql, PROJECT_TABLES)[1][0][0]
+
+
 def test_learning_curve_equals_step_by_step_training(spark, small):
     got = [tuple(r) for r in training.learning_curve(spark, small).collect()]
     expected = []

@@ -76,6 +76,8 @@ CASES = {
     "no_evidence_reviews": (incoming.no_evidence_reviews, incoming_sql.NO_EVIDENCE_REVIEWS_SQL),
     "title_sentiment_summary": (incoming.title_sentiment_summary, incoming_sql.TITLE_SENTIMENT_SUMMARY_SQL),
     "unknown_token_share": (incoming.unknown_token_share, incoming_sql.UNKNOWN_TOKEN_SHARE_SQL),
+    "explain_classifications": (incoming.explain_classifications, incoming_sql.EXPLAIN_CLASSIFICATIONS_SQL),
+    "validation_roc_auc": (training.validation_roc_auc, training_sql.VALIDATION_ROC_AUC_SQL),
     "toxicity_heldout_job": (documents.toxicity_heldout_job, documents_sql.TOXICITY_HELDOUT_JOB_SQL),
     "toxicity_model_from_documents": (documents.toxicity_model_from_documents, documents_sql.TOXICITY_MODEL_FROM_DOCUMENTS_SQL),
     "heldout_label_confusion": (documents.heldout_label_confusion, documents_sql.HELDOUT_LABEL_CONFUSION_SQL),
