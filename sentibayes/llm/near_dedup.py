@@ -7,8 +7,9 @@ the count reaches.  A register keeps its earliest point, and two documents agree
 chance equal to their similarity.  Signatures are cut into bands, documents that share a band
 are candidates, and each candidate pair is verified on the shingles themselves.
 
-No large group is compared pair by pair: all of it are held against its most connected
-member, and those that it doesn't match are compared by their signatures.
+A large group doesn't give all its pairs: its members are held against the most connected one,
+and only those still in different classes then are compared with each other, within tasks of
+bounded memory that give back just the links that join classes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentibayes.llm.words import gram_owner, grams, mix, slices, split_words
@@ -29,10 +30,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 5
 # Band groups of up to this many texts are compared in full.
 SMALL_GROUP = 24
-# Larger groups' texts that differ from the most connected one are compared by signature, in
-# blocks; the closest pairs are verified.  At similarity 0.8 the share of equal registers is
-# below 0.68 with a chance of less than 0.001.
-BLOCK, CLOSEST, LEAST_AGREEMENT = 1000, 4, 0.68
+# Larger groups are compared in blocks of about this many bytes, each member counting its text and signature.
+BLOCK_BYTES, MEMBER_BYTES = 2 << 20, 1000
+# At similarity 0.8 the share of equal registers is below 0.68 with a chance of less than 0.001.
+LEAST_AGREEMENT = 0.68
 
 
 def shingle_bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,8 +132,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
     return sided.select("a", "b", "text", "other").mapInArrow(verify, "a long, b long")
 
 
-def candidate_pairs(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from rows (``band``, ``node``, ``size``), and the members of large groups with their leader.
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs to verify from rows (``band``, ``node``, ``size``).
 
     Small groups give all their pairs, large ones each member with the one that shares most
     bands with other texts.
@@ -140,53 +141,93 @@ def candidate_pairs(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranked = shared.join(shared.groupBy("node").agg(F.sum("size").alias("degree")), "node")
     large = ranked.filter(F.col("size") > SMALL_GROUP)
     central = large.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("leader"))
-    led = materialize(large.select("band", "node").join(central, "band").filter("node != leader"))
+    led = large.select("band", "node").join(central, "band").filter("node != leader")
     small = ranked.filter(F.col("size") <= SMALL_GROUP).groupBy("band").agg(F.collect_list("node").alias("nodes"))
     small = small.select(F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b"))
     pairs = small.filter("a < b").union(led.select(F.least("node", "leader"), F.greatest("node", "leader")))
-    return pairs.distinct(), led
+    return pairs.distinct()
 
 
-def closest_pairs(members: DataFrame, signed: DataFrame) -> DataFrame:
-    """For rows (``band``, ``node``), pairs whose signatures agree nearly as much as similar texts' do.
+def divided_links(
+    shared: DataFrame, classes: DataFrame, signed: DataFrame, bodies: DataFrame, similarity: float
+) -> DataFrame:
+    """Links between members of large groups that the links found so far leave in different ``classes``.
 
-    Groups are compared in blocks of bounded size.  In each, a node is paired with the few
-    lesser nodes that agree most, which is enough to connect a class.
+    Members outside the largest class of their group are held against all others of it, first by
+    signature and then on their shingles.  Both sides are cut into blocks of about ``BLOCK_BYTES``,
+    so that a task's memory is bounded.  A pair is compared in the first band that it shares, and
+    only while its classes are apart, so that a task gives fewer links than it has members.
     """
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
-    members = members.join(signed.select("node", "signature"), "node")
+    weight = bodies.select("node", (F.octet_length("text") + MEMBER_BYTES).alias("bytes"))
+    members = shared.filter(F.col("size") > SMALL_GROUP).join(weight, "node").join(classes, "node", "left")
+    members = materialize(members.select("band", "node", "bytes", F.coalesce("class", "node").alias("class")))
+    groups = members.groupBy("band", "class").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    groups = groups.groupBy("band").agg(F.max(F.struct("n", "class", "bytes")).alias("main"), F.sum("bytes").alias("all"))
+    groups = groups.filter("main.bytes < all").select(
+        "band",
+        F.col("main.class").alias("main"),
+        F.ceil((F.col("all") - F.col("main.bytes")) / BLOCK_BYTES).cast("int").alias("rows"),
+        F.ceil(F.col("all") / BLOCK_BYTES).cast("int").alias("columns"),
+    )
+    members = members.join(groups, "band").withColumn("apart", F.col("class") != F.col("main"))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    def side(rows: DataFrame, is_row: bool, row: Column, column: Column) -> DataFrame:
+        return rows.select("band", row.alias("row"), column.alias("column"), "node", "class", "apart", F.lit(is_row).alias("is_row"))
+
+    cells = side(members.filter("apart"), True, own("rows"), every("columns"))
+    cells = cells.union(side(members, False, every("rows"), own("columns")))
+    cells = cells.join(signed, "node").join(bodies, "node")
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, signs = table.column("node").to_numpy(), table.column("signature").to_pylist()
-        order = np.argsort(nodes)
-        nodes, signs = nodes[order], np.frombuffer(b"".join(signs), np.uint16).reshape(len(nodes), -1)[order]
-        left, right = [], []
-        for i in range(1, len(nodes)):
-            agree = (signs[:i] == signs[i]).mean(axis=1)
-            best = np.argsort(-agree, kind="stable")[:CLOSEST]
-            best = best[agree[best] >= LEAST_AGREEMENT]
-            left.append(nodes[best])
-            right.append(np.full(len(best), nodes[i]))
-        none = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(left + none), "b": np.concatenate(right + none)})
-
-    return members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long").distinct()
-
-
-def links(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified pairs that connect the texts found alike."""
+        table = table.combine_chunks()
+        node, group, apart, is_row = (table.column(c).to_numpy().copy() for c in ("node", "class", "apart", "is_row"))
+        band = table.column("band")[0].as_py()
+        bands = np.array(table.column("bands").to_pylist(), np.int64)
+        signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(node), -1)
+        text, shingle, count = shingle_bags(table.column("text").chunk(0))
+        order = np.lexsort((shingle, text))
+        text, shingle, count = text[order], shingle[order], count[order]
+        first, total = np.searchsorted(text, np.arange(len(node) + 1)), np.bincount(text, count, len(node))
+        columns, found = np.flatnonzero(~is_row), []
+        for i in np.flatnonzero(is_row):
+            # Two members outside the largest class meet twice and are compared once.
+            far = columns[(group[columns] != group[i]) & (~apart[columns] | (node[columns] > node[i]))]
+            far = far[(signs[far] == signs[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            far = far[bands[i][(bands[far] == bands[i]).argmax(axis=1)] == band]
+            if not len(far):
+                continue
+            mine, times = shingle[first[i] : first[i + 1]], count[first[i] : first[i + 1]]
+            at = np.concatenate([np.arange(first[j], first[j + 1]) for j in far])
+            place = np.minimum(np.searchsorted(mine, shingle[at]), len(mine) - 1)
+            both = np.where(mine[place] == shingle[at], np.minimum(times[place], count[at]), 0)
+            sizes = first[far + 1] - first[far]
+            both = np.add.reduceat(both, np.cumsum(sizes) - sizes)
+            for j in far[both >= similarity * (total[i] + total[far] - both) - 1e-9]:
+                if group[j] != group[i]:
+                    found.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return cells.groupBy("band", "row", "column").applyInArrow(compare, "a long, b long")
+
+
+def text_classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``class`` of each ``node`` whose text is linked to another one."""
     members = signed.select(F.explode("bands").alias("band"), "node")
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     shared = materialize(members.join(sizes, "band"))
     bodies = materialize(texts.join(shared.select("node").distinct(), "node").dropDuplicates(["node"]))
-    pairs, led = candidate_pairs(shared)
-    close = materialize(similar_pairs(pairs, bodies, similarity))
-    matched = close.union(close.select("b", "a")).toDF("node", "leader")
-    rest = materialize(led.join(matched, ["node", "leader"], "left_anti").select("band", "node"))
-    return close.union(similar_pairs(closest_pairs(rest, signed), bodies, similarity))
+    close = materialize(similar_pairs(candidate_pairs(shared), bodies, similarity))
+    classes = components(close)
+    more = materialize(divided_links(shared, classes, signed, bodies, similarity))
+    return classes if more.isEmpty() else components(close.union(more))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -219,7 +260,7 @@ def near_duplicates(
     named = named.withColumn("node", F.xxhash64("text"))
     texts = named.select("node", "text")
     signed = materialize(signed_texts(texts)).dropDuplicates(["node"])
-    nodes = components(links(materialize(signed), texts, similarity))
+    nodes = text_classes(materialize(signed), texts, similarity)
     rows = named.select("id", "node").join(nodes, "node", "left")
     rows = materialize(rows.select("id", "node", F.coalesce("class", "node").alias("class")))
     classes = rows.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
