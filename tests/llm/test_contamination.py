@@ -44,3 +44,15 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_leaks(docs, some).collect() == []
     assert find_leaks(some.toDF("doc_id", "text"), some.filter("false")).collect() == []
+
+
+def found(spark, question, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["changed"] for r in find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()}
+
+
+def test_questions_full_of_numbers(spark):
+    question = "Find the mean of 3, 5, 7, 9, 11, 13 and 15"
+    other = "The rows are 2, 5, 7, 9, 11, 13 and 16"
+    assert found(spark, question, f"Some words. {question}. More words.", other) == {0: False}
+    assert found(spark, "1 2 3 4 5 6 7 8 9", "so 1 2 3 4 5 6 7 8 9", "3 4 5 6 7 8 9 10 11 12") == {0: False}
