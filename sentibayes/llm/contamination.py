@@ -63,11 +63,12 @@ class Templates:
 
         seen = np.concatenate([[0], np.cumsum(DIGIT[own.data])])
         number = (seen[own.start + own.length] > seen[own.start])[kept]
-        opens = _before(SENTENCE_END[own.data[own.start + own.length - 1]])
+        line = np.cumsum(own.data == 10)[own.start]
+        opens = _before(SENTENCE_END[own.data[own.start + own.length - 1]]) | (np.diff(line, prepend=0) > 0)
         opens = opens[kept] | begins
         unit = _before(number) & ~begins & ~number & np.isin(value, unit_words)
         capital = _upper(own.data, own.start[kept]) & ~number & ~unit
-        name, opening = capital & ~opens, np.zeros(len(opens), bool)
+        name, opening = capital & ~opens, capital & opens
         # Only white space stands between such a word and the one before.
         follows = ~_before(closed[kept]) & ~begins & (np.diff(np.flatnonzero(kept), prepend=-2) == 1)
 

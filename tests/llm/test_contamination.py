@@ -56,3 +56,13 @@ def test_questions_full_of_numbers(spark):
     other = "The rows are 2, 5, 7, 9, 11, 13 and 16"
     assert found(spark, question, f"Some words. {question}. More words.", other) == {0: False}
     assert found(spark, "1 2 3 4 5 6 7 8 9", "so 1 2 3 4 5 6 7 8 9", "3 4 5 6 7 8 9 10 11 12") == {0: False}
+
+
+def test_names_and_words_that_open_sentences(spark):
+    question = "Alice has 3 apples. Alice buys 5 more apples. How many apples does Alice have now?"
+    changed = "Bob has 4 apples. Bob buys 7 more apples. How many apples does Bob have now?"
+    mixed = "Bob has 4 apples. Carla buys 7 more apples. How many apples does Dora have now?"
+    assert found(spark, question, changed, question, mixed) == {0: True, 1: False}
+    capital = "What is the capital of France?"
+    texts = [f"Question 3\n{capital}", f"Question {capital}", "Paris is the capital of France.", "so what is the capital of Spain"]
+    assert found(spark, capital, *texts) == {0: False, 1: False, 3: True}
