@@ -72,7 +72,7 @@ class Templates:
         # Only white space stands between such a word and the one before.
         follows = ~_before(closed[kept]) & ~begins & (np.diff(np.flatnonzero(kept), prepend=-2) == 1)
 
-        head = np.ones(len(name), bool)
+        head = ~(name & _before(name) & follows)
         self.head = np.flatnonzero(head)
         self.unit_of_word = np.cumsum(head) - 1
         self.unit_first = np.concatenate([[0], np.cumsum(head)])[self.first]

@@ -66,3 +66,10 @@ def test_names_and_words_that_open_sentences(spark):
     capital = "What is the capital of France?"
     texts = [f"Question 3\n{capital}", f"Question {capital}", "Paris is the capital of France.", "so what is the capital of Spain"]
     assert found(spark, capital, *texts) == {0: False, 1: False, 3: True}
+
+
+def test_names_of_more_words(spark):
+    question = "we know that on some days the old baker Tom sells more bread than he can bake in one night"
+    twice = "Alice walks to the market and then Tom gives seven pears to her before Tom walks home with the rest"
+    assert found(spark, question, question.replace("Tom", "Tom Lee"), question.replace("Tom", "Ann Mary Roy")) == {0: True, 1: True}
+    assert found(spark, twice, twice.replace("Tom", "Tom Lee").replace("Alice", "Alice Roy")) == {0: True}
