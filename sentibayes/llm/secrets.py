@@ -23,15 +23,31 @@ KINDS = {
     ),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    # Other long tokens with a digit; kept only where the corpus shows them to be one owner's.
+    # Other long tokens with a digit that look random; kept only where the corpus shows them to be one owner's.
     "opaque": (r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+", 0, 20),
 }
+# Places inside an unbroken part of a token where the kind of character changes, but for the
+# first letter of a capitalised word.  Random tokens have many; paths, slugs and names have few.
+CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 BASE = ["assign", "access", "hex"]
 # A value that more owners than this publish is a copied example.
 MAX_OWNERS = 2
 SPAN = "struct<start:int,rank:int,kind:string,end:int,secret:bigint>"
 
 
+def _looks_random(token: Column) -> Column:
+    """Whether a long token, or a long part of it, is no text made of words and numbers."""
+
+    def mixed(part: Column) -> Column:
+        return F.regexp_count(part, F.lit(CHANGE)) * 4 > F.length(F.regexp_replace(part, "[^A-Za-z0-9]", ""))
+
+    def random_part(part: Column) -> Column:
+        one_case = part.rlike("^(?:[a-z0-9]{20,}|[A-Z0-9]{20,})$") & (F.regexp_count(part, F.lit(CHANGE)) >= 2)
+        return one_case | ((F.length(part) >= 16) & mixed(part))
+
+    return mixed(token) | F.exists(F.split(token, "[+/_-]+"), random_part)
+
+
 def _candidates(rows: DataFrame) -> DataFrame:
     """Add ``found``, the sorted candidates of ``text``, in steps that search each text once."""
     rows = rows.withColumns({f"{k}_whole": F.regexp_extract_all("text", F.lit(p), 0) for k, (p, _, _) in KINDS.items()})
@@ -58,13 +74,16 @@ def _candidates(rows: DataFrame) -> DataFrame:
         parts, least = F.col(f"{kind}_parts"), KINDS[kind][2]
 
         def span(part: Column, i: Column) -> Column:
+            credible = F.length(part["secret"]) >= least
+            if kind == "opaque":
+                credible = credible & _looks_random(part["secret"])
             before = F.aggregate(F.slice(parts, 1, i), part["gap"], lambda n, x: n + x["gap"] + x["length"])
             return F.struct(
                 before.alias("start"),
                 F.lit(rank).alias("rank"),
                 F.lit(kind).alias("kind"),
                 (before + part["length"]).alias("end"),
-                F.when(F.length(part["secret"]) >= least, F.xxhash64(part["secret"])).alias("secret"),
+                F.when(credible, F.xxhash64(part["secret"])).alias("secret"),
             )
 
         placed = F.filter(F.transform(parts, span), lambda s: s["secret"].isNotNull())

@@ -63,6 +63,19 @@ def test_copied_examples_and_live_secrets(spark):
     )
 
 
+def test_paths_and_slugs_are_no_secrets(spark):
+    plain = [
+        "rates in covid-19-vaccination-rates and python3-tutorial-for-beginners",
+        "https://example.org/news/2020/05/new-library-opens",
+        "src/main/AbstractFactoryBean2Test and 2020-01-01/2020-12-31",
+    ]
+    tokens = ["ghp_a8Kd02LmQx7TzR4vYb1N", "MFRGGZDFMZTWQ2LKNNWG", "services/path/x7Kq2Zp9Lm4Rt8Wc", "3f2b8c1e-9d4a-4b7c-8e1f-5a6d7c8b9e0f"]
+    rows = [(i, t, "one") for i, t in enumerate(plain + tokens)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}
+    assert clean == dict(enumerate(plain + ["[opaque]"] * len(tokens)))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert find_secrets(docs).count() == redact_secrets(docs).count() == 0
