@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas and passes them on to the elements
 around it.  A container's points are discounted by the share of its text that is links.  The
-best container is kept, with siblings that score close to it.
+best container is kept, with siblings that score close to it.  Elements marked as none of the
+article's are left out, unless they hold most of the page.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp".split())
 # Elements that never hold an article's text.
 OUTSIDE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "dialog menu audio video".split()
+    "head script style noscript template nav button select textarea iframe object svg canvas menu audio video".split()
 )
+# Elements that hold it only where they hold most of the page.
+DOUBTFUL = frozenset("header footer aside form dialog".split())
 # Words in class, id or role that mark an element as none of the article's.
 MARKS = frozenset(
     "ad ads adbox adsense advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav "
@@ -41,6 +43,8 @@ MARKS = frozenset(
     "consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login share "
     "sharing social related recommended widget toolbar pagination pager contentinfo complementary search".split()
 )
+# Beside these, a word of a class tells what the page has, as in "has-sidebar" and "comments-open".
+STATES = frozenset("has have no with without open opened closed enabled disabled allowed".split())
 HEADER_MARKS = frozenset("header masthead topbar".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption address summary".split())
 # A start tag of these ends an open element of the same group.
@@ -49,21 +53,36 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("ul ol dl table div section article main body".split())
 SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
+# What the points in a doubtful element count that holds most of the page; a form says nothing about its text.
+DOUBT = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "outside", "article", "points", "chars", "links")
+    __slots__ = ("tag", "parent", "outside", "article", "doubtful", "inside", "weight", "points", "chars", "links")
 
     def __init__(self, tag: str, parent: Element | None, marks: set[str] = frozenset(), hidden: bool = False):
         self.tag, self.parent = tag, parent
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        header = (tag == "header" or bool(marks & HEADER_MARKS)) and not self.article
-        self.outside = bool(parent and parent.outside) or hidden or header or tag in OUTSIDE
+        self.outside = bool(parent and parent.outside) or hidden or tag in OUTSIDE
+        doubtful = tag in DOUBTFUL and not (tag == "header" and self.article)
         if tag not in ("html", "body"):
-            self.outside = self.outside or bool(marks & MARKS)
-        self.points = 0.0
+            doubtful = doubtful or bool(marks & MARKS) or (bool(marks & HEADER_MARKS) and not self.article)
+        # The innermost doubtful element around the text, this one included.
+        self.doubtful = self if doubtful else parent and parent.doubtful
+        self.weight = DOUBT if marks & (MARKS | HEADER_MARKS) or tag != "form" else 1.0
+        self.inside = self.points = 0.0
         self.chars = self.links = 0
 
+    def trust(self, total: float) -> float:
+        """What points in this element count, of a page with ``total`` points."""
+        trust, element = 1.0, self.doubtful
+        while element:
+            if element.inside <= total / 2:
+                return 0.0
+            trust *= element.weight
+            element = element.parent and element.parent.doubtful
+        return trust
+
     def score(self) -> float:
         return self.points * (1 - self.links / max(self.chars, 1))
 
@@ -73,14 +92,20 @@ def _marks(attributes: str) -> tuple[set[str], bool]:
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z0-9]+", value))
+            for part in value.split():
+                found = re.split(r"[^a-z0-9]+", part)
+                if STATES.isdisjoint(found):
+                    words.update(found)
         hidden |= name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value) is not None)
     return words, hidden
 
 
-def blocks_of(html: str) -> list[tuple[Element, str]]:
-    """Runs of text between block elements, each with the element it stands in."""
-    blocks: list[tuple[Element, str]] = []
+def blocks_of(html: str, marked: bool = True) -> list[tuple[Element, str, float]]:
+    """Runs of text between block elements, each with the element it stands in and its trust.
+
+    Without ``marked``, words in class, id and role and doubtful tags say nothing.
+    """
+    blocks: list[tuple[Element, str, int]] = []
     stack = [Element("html", None)]
     text: list[str] = []
     linked = [0]
@@ -89,18 +114,7 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
         if text:
             joined = " ".join("".join(text).split())
             if joined and not stack[-1].outside:
-                blocks.append((stack[-1], joined))
-                points = 1 + joined.count(",") + min(len(joined) / 100, 3)
-                element = stack[-1].parent if stack[-1].tag in PARAGRAPHS and stack[-1].parent else stack[-1]
-                for share in (1.0, 0.5):
-                    if element:
-                        element.points += points * share
-                        element = element.parent
-                element = stack[-1]
-                while element:
-                    element.chars += len(joined)
-                    element.links += min(linked[0], len(joined))
-                    element = element.parent
+                blocks.append((stack[-1], joined, min(linked[0], len(joined))))
         text.clear()
         linked[0] = 0
 
@@ -136,7 +150,7 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
                 text.append("\n")
             elif not found["end"] and tag not in VOID and "=" in found["attributes"]:
                 marks, hidden = _marks(found["attributes"])
-                if hidden or marks & MARKS:
+                if hidden or (marked and marks & MARKS):
                     # An unwanted inline element goes with all that it holds.
                     end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                     at = end.end() if end else at
@@ -155,16 +169,47 @@ def blocks_of(html: str) -> list[tuple[Element, str]]:
             pop_to({"p"} | ENDS.get(tag, set()))
             if tag == "body":
                 del stack[1:]
-            stack.append(Element(tag, stack[-1], *_marks(found["attributes"])))
+            marks, hidden = _marks(found["attributes"])
+            stack.append(Element(tag, stack[-1], marks, hidden))
+            if not marked:
+                stack[-1].doubtful = None
     close_block()
-    return blocks
+    return _score(blocks)
+
+
+def _score(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, float]]:
+    """Pass the blocks' points on to the elements around them; blocks without trust are left out."""
+    points = [1 + text.count(",") + min(len(text) / 100, 3) for _, text, _ in blocks]
+    total = sum(points)
+    for (element, _, _), own in zip(blocks, points):
+        around = element.doubtful
+        while around:
+            around.inside += own
+            around = around.parent and around.parent.doubtful
+    kept = []
+    for (block, text, links), own in zip(blocks, points):
+        trust = block.trust(total) if block.doubtful else 1.0
+        if not trust:
+            continue
+        kept.append((block, text, trust))
+        element = block.parent if block.tag in PARAGRAPHS and block.parent else block
+        for share in (1.0, 0.5):
+            if element:
+                element.points += own * share * trust
+                element = element.parent
+        element = block
+        while element:
+            element.chars += len(text)
+            element.links += links
+            element = element.parent
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The text of the best container and its kept siblings, one line for each block."""
-    blocks = blocks_of(html or "")
+    blocks = blocks_of(html or "") or blocks_of(html or "", marked=False)
     elements: dict[int, Element] = {}
-    for element, _ in blocks:
+    for element, _, _ in blocks:
         while element:
             elements.setdefault(id(element), element)
             element = element.parent
@@ -191,7 +236,10 @@ def main_text(html: str | None) -> str:
             element = element.parent
         return False
 
-    return "\n".join(text for element, text in blocks if kept(element))
+    chosen = [(text, trust) for element, text, trust in blocks if kept(element)]
+    # Doubtful parts beside trusted ones, such as long comments, are none of the article's.
+    most = max((trust for _, trust in chosen), default=0)
+    return "\n".join(text for text, trust in chosen if trust == most)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", output_column: str = "text") -> DataFrame:

@@ -25,6 +25,22 @@ def test_plain_containers_and_siblings():
     assert main_text(page) == "\n".join(["Head", WANTED, WANTED, WANTED])
 
 
+def test_articles_in_marked_elements():
+    text = f"<p>{LONG}</p><p>{LONG}</p>"
+    wanted = f"{WANTED}\n{WANTED}"
+    for start, end in [
+        ('<form id="aspnetForm">', "</form>"),
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<div class="widget">', "</div>"),
+        ('<span class="popup">', "</span>"),
+    ]:
+        menu = '<div class="menu"><a href="x">Home</a></div>'
+        assert main_text(f"<body>{start}{menu}<div>{text}</div>{end}</body>") == wanted, start
+    comments = f'<div class="comments">{text}{text}</div>'
+    assert main_text(f"<body><div>{text}</div>{comments}</body>") == wanted
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert main_text("only words") == "only words"
