@@ -1,7 +1,9 @@
 """Licence notices in texts, found by the words they share with templates.
 
-Each line, and each block of lines between blank ones, is reduced to lower-case words and
-held against the templates by the Dice coefficient of their word pairs.  Templates whose
+Each line, each block of lines between blank ones, and each run of words that may start as a
+template does and is as long, is reduced to lower-case words and held against the templates
+by the Dice coefficient of their word pairs.  The most similar template with the same version
+and variant names the licence.  Templates whose
 number of pairs rules the threshold out are never compared.  Only Spark's own expressions
 are used.
 """
@@ -43,6 +45,21 @@ TEMPLATES = [
         "option) any later version.",
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *(
+        (
+            f"{name}-{version}",
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            f"{variant}General Public License as published by the Free Software Foundation; either version {version} "
+            "of the License, or (at your option) any later version.",
+        )
+        for name, work, variant, version in [
+            ("GPL", "program", "", "2.0"),
+            ("LGPL", "library", "Lesser ", "2.1"),
+            ("LGPL", "library", "Lesser ", "3.0"),
+            ("AGPL", "program", "Affero ", "3.0"),
+        ]
+    ),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -51,15 +68,32 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ),
 ]
 
+# Words that tell licences apart: a notice has the same of them as its template.
+TELLING = ["lesser", "affero", "nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "1", "2", "3", "4"]
+# The clause that the longer BSD licence has behind the same first paragraph.
+BSD_NAMES_CLAUSE = r"(?i)neither[^a-z0-9]+the[^a-z0-9]+names?[^a-z0-9]+of"
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*"
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[a-z0-9]+", text.lower())
+
+
+def _starts(text: str, similarity: float) -> list[str]:
+    """The first pairs of a template, of which every text as similar has at least one."""
+    words = _words(text)
+    missing = math.floor((1 - similarity / (2 - similarity)) * (len(words) - 1) + 1e-9)
+    return [f"{a} {b}" for a, b in zip(words, words[1:])][: missing + 1]
+
 
 def _pairs(text: str) -> list[str]:
-    words = re.findall(r"[a-z0-9]+", text.lower())
+    words = _words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -95,17 +129,44 @@ def find_licenses(
     """
     markers = r"(?i)(?<![a-z0-9])(?:" + "|".join(marker_words(templates, similarity)) + r")(?![a-z0-9])"
     text = F.col("text")
-    units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n")))
+    blocks = F.split(F.regexp_replace(text, COMMENT_MARKS, ""), r"\n[ \t\r]*\n")
+    starts = F.array(
+        *(
+            F.struct(F.array(*map(F.lit, _starts(notice, similarity))).alias("pairs"), F.lit(len(_words(notice))).alias("length"))
+            for _, notice in templates
+        )
+    )
+    all_starts = sorted({pair for _, notice in templates for pair in _starts(notice, similarity)})
+
+    def pair_at(i: Column) -> Column:
+        return F.lower(F.concat_ws(" ", F.get("all_words", i), F.get("all_words", i + 1)))
+
+    def runs_at(i: Column) -> Column:
+        def run(start: Column) -> Column:
+            first = i - F.array_position(start["pairs"], pair_at(i)).cast("int") + 2
+            return F.concat_ws(" ", F.slice("all_words", F.greatest(first, F.lit(1)), start["length"]))
+
+        return F.transform(F.filter(starts, lambda s: F.array_contains(s["pairs"], pair_at(i))), run)
+
+    places = F.filter(F.sequence(F.lit(0), F.size("all_words")), lambda i: pair_at(i).isin(all_starts))
+    units = F.array_distinct(F.concat(F.split(text, "\n"), blocks, F.flatten(F.transform("places", runs_at))))
     rows = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         .filter(text.rlike(markers))
         .withColumn("row", F.monotonically_increasing_id())
-        .select("id", "row", F.filter(units, lambda u: u.rlike(markers)).alias("units"))
+        .withColumn("all_words", F.filter(F.split(text, "[^A-Za-z0-9]+"), lambda w: w != ""))
+        .withColumn("places", places)
+        .withColumn("names_clause", text.rlike(BSD_NAMES_CLAUSE))
+        .select("id", "row", "names_clause", F.filter(units, lambda u: u.rlike(markers)).alias("units"))
     )
     words = F.filter(F.split(F.lower("unit"), "[^a-z0-9]+"), lambda w: w != "")
     known = F.array(
         *(
-            F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, _pairs(notice))).alias("pairs"))
+            F.struct(
+                F.lit(name).alias("license"),
+                F.array(*map(F.lit, _pairs(notice))).alias("pairs"),
+                F.lit(" ".join(w for w in TELLING if w in _words(notice))).alias("telling"),
+            )
             for name, notice in templates
         )
     )
@@ -118,11 +179,13 @@ def find_licenses(
     def fits(template: Column) -> Column:
         bound = similarity / (2 - similarity)
         own, other = F.size("pairs"), F.size(template["pairs"])
-        return (own >= bound * other - 1e-9) & (other >= bound * own - 1e-9)
+        return (own >= bound * other - 1e-9) & (other >= bound * own - 1e-9) & (template["telling"] == F.col("telling"))
 
     # Each row's units are compared in place; a licence is listed once with its best notice.
-    one = rows.select("id", "row", F.explode("units").alias("unit"))
+    one = rows.select("id", "row", "names_clause", F.explode_outer("units").alias("unit"))
     one = one.withColumn("words", words)
+    telling = F.array_intersect(F.array(*map(F.lit, TELLING)), F.col("words"))
+    one = one.withColumn("telling", F.concat_ws(" ", telling))
     one = one.withColumn(
         "pairs",
         F.array_distinct(
@@ -133,11 +196,17 @@ def find_licenses(
             )
         ),
     )
-    found = one.select("id", "row", F.explode(F.transform(F.filter(known, fits), alike)).alias("match"))
+    one = one.withColumn("matches", F.transform(F.filter(known, fits), alike))
+    most = F.array_max(F.transform("matches", lambda m: m["similarity"]))
+    closest = F.filter("matches", lambda m: m["similarity"] == most)
+    # Outer explodes and a late threshold keep filters from splitting the text anew for each word.
+    found = one.select("id", "row", "names_clause", F.explode_outer(closest).alias("match"))
     found = found.filter(F.col("match.similarity") >= similarity)
+    longer = F.col("names_clause") & (F.col("match.license") == "BSD-2-Clause")
+    name = F.when(longer, "BSD-3-Clause").otherwise(F.col("match.license"))
     best = F.min(F.struct((-F.col("match.similarity")).alias("order"), F.col("match.notice").alias("notice")))
     return (
-        found.groupBy("row", "id", F.col("match.license").alias("license"))
+        found.groupBy("row", "id", name.alias("license"))
         .agg(best.alias("best"))
         .select(F.col("id").alias(id_column), "license", (-F.col("best.order")).alias("similarity"), "best.notice")
     )
