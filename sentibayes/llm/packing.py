@@ -19,52 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentibayes.llm.subwords import byte_tokenizer
 from sentibayes.runtime import materialize
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
 # Rows that are ranked together; longer runs of equal pieces are dealt over several tasks.
 ROWS_PER_BUCKET = 100_000
-# Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 400_000
 
 PIECE = "doc long, piece int, start long, length long, ids_crc32 long"
 
 
-class TokenIds:
-    """Token ids of texts as little-endian 32-bit bytes, by a byte-level BPE tokenizer file.
-
-    Its tokens never reach across a single space between two other characters, so texts are
-    cut there and each different word is encoded once, many at a time.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes | None] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        for encoding, word in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            # White space at an end would join its neighbour's: such texts are encoded whole.
-            bare = word[1:] if word.startswith(" ") else word
-            cut = bool(bare) and not bare[0].isspace() and not bare[-1].isspace()
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes() if cut else None
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else []
-            self._learn(set(words))
-            ids = [self.known[w] for w in words]
-            if not ids or None in ids:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            else:
-                yield b"".join(ids)
-
-
 def cut_pieces(length: int, sequence_length: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: full ones, but for the first that takes the rest."""
     first = length % sequence_length or sequence_length
@@ -74,16 +39,12 @@ def cut_pieces(length: int, sequence_length: int) -> list[tuple[int, int]]:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int, end_token: int) -> DataFrame:
     """One row for each piece of each document, with a checksum of its token ids."""
-    end = np.array([end_token], "<u4").tobytes()
-
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TokenIds(tokenizer_file)
+        tokenizer = byte_tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
-            texts = (value.as_py() or "" for value in batch.column("text"))
-            for doc, ids in zip(batch.column("doc").to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
+                ids = np.array([*tokenizer.encode(text.as_py() or ""), end_token], "<u4").tobytes()
                 for i, (start, length) in enumerate(cut_pieces(len(ids) // 4, sequence_length)):
                     rows.append((doc, i, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             columns = zip(*rows) if rows else [[]] * 5
