@@ -48,6 +48,19 @@ def count_corpus(tokenized: DataFrame, group_cols: Sequence[str] = (), label_col
     )
 
 
+def merge_corpus_counts(counts: DataFrame, plus: DataFrame | None = None, minus: DataFrame | None = None) -> DataFrame:
+    """``count_corpus`` output with the documents behind ``plus`` added and those behind ``minus`` taken off.
+
+    Tokens that no document has any more are dropped; the row of document counts stays.
+    """
+    if plus is not None:
+        counts = counts.unionByName(plus)
+    if minus is not None:
+        counts = counts.unionByName(minus.select("token", (-F.col("positive")).alias("positive"), (-F.col("negative")).alias("negative")))
+    merged = counts.groupBy("token").agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+    return merged.filter(F.col("token").isNull() | (F.col("positive") + F.col("negative") > 0))
+
+
 def token_class_counts(occurrences: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """``n(w, c)`` from occurrence rows carrying ``positive``/``negative`` flags."""
     return occurrences.groupBy(*group_cols, "token").agg(

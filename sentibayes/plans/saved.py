@@ -266,11 +266,11 @@ def top_class_tokens(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 
 def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token-by-token differences between the two newest saved models."""
+    """Token-by-token differences between the two newest saved models; no rows without any."""
     ids = [r[0] for r in read_model_lines(spark, tables_dir).select("model_id").distinct()
            .orderBy(F.col("model_id").desc()).limit(2).collect()]
     model = load_model(spark, tables_dir)
-    newer = model.filter(F.col("model_id") == F.lit(ids[0])).select(
+    newer = model.filter(F.col("model_id") == F.lit(ids[0] if ids else None)).select(
         "token", F.col("positive").alias("new_pos"), F.col("negative").alias("new_neg"), F.lit(True).alias("in_new"))
     older_id = ids[1] if len(ids) > 1 else None
     older = model.filter(F.col("model_id") == F.lit(older_id)).select(

@@ -4,9 +4,8 @@ Counts: ``good;{"token":"good","positive":3,"negative":0}`` with JSON numbers.
 Model:  ``good;{"token":"good","positive":"-0.810930","negative":"-2.302585",
 "positivePrior":"-0.916291","negativePrior":"-0.510826"}`` with six-decimal strings.
 
-Parsing works on whole tables of lines: JSON is parsed with ``try_parse_json`` into a
-VARIANT, whose ``schema_of_variant`` tells objects, arrays, scalars and integers apart
-exactly, so damaged lines are classified instead of silently turning into NULL fields.
+Parsing works on whole tables of lines and says of each damaged one what is wrong with it,
+instead of silently turning it into NULL fields.
 """
 
 from __future__ import annotations
@@ -36,20 +35,29 @@ def _prefix_and_json(value: Column) -> tuple[Column, Column]:
     return prefix, body
 
 
-def _json_value(text: str) -> Column:
-    """The JSON value of a text, NULL if it isn't exactly one.
+# What Spark's JSON parser would otherwise accept beyond the standard.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser alone ignores what follows a value; inside an array and inside an object
-    such a rest is an error.
-    """
-    return F.expr(
-        f"CASE WHEN try_parse_json(concat('[', {text}, ']')) IS NOT NULL "
-        f"AND try_parse_json(concat('{{\"v\":', {text}, '}}')) IS NOT NULL THEN try_parse_json({text}) END"
-    )
 
+def _with_json_object(lines: DataFrame, text: Column, fields: str) -> DataFrame:
+    """Add ``__object``, the named fields of a JSON object, and ``__problem``, why there is none.
 
-def _variant_type(expr_sql: str) -> Column:
-    return F.expr(f"schema_of_variant({expr_sql})")
+    ``__problem`` is NULL, ``not_object`` (another JSON value) or ``bad_json``.  Of a repeated field
+    the last value counts.  The parser ignores what follows a value; inside an array and inside
+    an object such a rest is an error, so the text is read once in each.
+    """
+    lines = lines.withColumn("__json", text)
+    text = F.col("__json")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
+    held = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    lines = lines.withColumn("__single", F.coalesce(F.size(listed) == 1, F.lit(False)))
+    lines = lines.withColumn("__held", F.from_json(held, f"map<string, struct<{fields}>>", _STRICT_JSON))
+    is_object = F.col("__single") & F.ltrim(text).startswith("{") & F.col("__held").isNotNull()
+    other = F.col("__single") & ~F.ltrim(text).startswith("{")
+    other = other & F.from_json(held, "map<string, string>", _STRICT_JSON).isNotNull()
+    problem = F.when(is_object, F.lit(None).cast("string")).when(other, "not_object").otherwise("bad_json")
+    lines = lines.withColumn("__object", F.col("__held")["v"]).withColumn("__problem", problem)
+    return lines.drop("__json", "__single", "__held")
 
 
 def parse_count_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -63,27 +71,14 @@ def parse_count_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     trimmed = trim_control(F.col(value_col))
     prefix, body = _prefix_and_json(trimmed)
-    df = lines.withColumn("token", prefix).withColumn("__json", body)
-    df = df.withColumn("__v", _json_value("__json"))
-    kind = _variant_type("__v")
-    pos_type = _variant_type("variant_get(__v, '$.positive')")
-    neg_type = _variant_type("variant_get(__v, '$.negative')")
-    df = df.withColumn(
-        "problem",
-        F.when(F.col("__v").isNull(), F.lit("bad_json"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-        .when(
-            (pos_type != "BIGINT") | pos_type.isNull() | (neg_type != "BIGINT") | neg_type.isNull(),
-            F.lit("bad_fields"),
-        ),
-    )
-    usable = F.col("problem").isNull()
-    df = (
-        df.withColumn("positive", F.when(usable, F.expr("try_variant_get(__v, '$.positive', 'bigint')")))
-        .withColumn("negative", F.when(usable, F.expr("try_variant_get(__v, '$.negative', 'bigint')")))
-        .withColumn("json_token", F.expr("try_variant_get(__v, '$.token', 'string')"))
-    )
-    return df.drop("__json", "__v")
+    df = _with_json_object(lines.withColumn("token", prefix), body, "token string, positive variant, negative variant")
+    whole = [F.expr(f"coalesce(schema_of_variant(__object.{name}) = 'BIGINT', false)") for name in ("positive", "negative")]
+    problem = F.coalesce("__problem", F.when(~(whole[0] & whole[1]), F.lit("bad_fields")))
+    df = df.withColumn("problem", problem)
+    for name in ("positive", "negative"):
+        number = F.expr(f"try_variant_get(__object.{name}, '$', 'bigint')")
+        df = df.withColumn(name, F.when(F.col("problem").isNull(), number))
+    return df.withColumn("json_token", F.col("__object.token")).drop("__object", "__problem")
 
 
 def parse_model_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -94,13 +89,12 @@ def parse_model_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     as doubles read from their strings (``-Infinity`` is negative infinity).
     """
     prefix, body = _prefix_and_json(F.col(value_col))
-    df = lines.withColumn("token", trim_control(prefix)).withColumn("__json", body)
-    df = df.withColumn("__v", _json_value("__json"))
-    df = df.withColumn("is_object", F.coalesce(_variant_type("__v").startswith("OBJECT"), F.lit(False)))
+    fields = ", ".join(f"{field} string" for field, _ in _WEIGHT_FIELDS)
+    df = _with_json_object(lines.withColumn("token", trim_control(prefix)), body, fields)
+    df = df.withColumn("is_object", F.col("__problem").isNull())
     for field, name in _WEIGHT_FIELDS:
-        text = f"try_variant_get(__v, '$.{field}', 'string')"
-        df = df.withColumn(name, F.when(F.col("is_object"), F.expr(f"try_cast(trim({text}) as double)")))
-    return df.drop("__json", "__v")
+        df = df.withColumn(name, F.when(F.col("is_object"), F.expr(f"try_cast(trim(__object.{field}) as double)")))
+    return df.drop("__object", "__problem")
 
 
 def latest_weights(parsed: DataFrame, position: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -199,7 +193,9 @@ def read_model(spark: SparkSession, path: str) -> DataFrame:
 def read_latest_weights(spark: SparkSession, path: str) -> DataFrame:
     """Load saved model files that may be damaged: skip lines that are no objects, and let the
     later line win for a repeated token, with files in the order of their names."""
+    # Paths are compared folder by folder, by decoded names: in whole paths "/" would come after "-".
+    names = F.transform(F.split("_metadata.file_path", "/"), lambda n: F.url_decode(F.replace(n, F.lit("+"), F.lit("%2B"))))
     # Rows of one split have rising ids; splits are ordered by file and start.
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    position = F.struct(names, "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path).select(position.alias("position"), "value")
     return latest_weights(parse_model_lines(lines), "position")

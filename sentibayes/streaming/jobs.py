@@ -62,7 +62,8 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a batch's rows to its own folder; a repeated batch writes them again."""
     df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
@@ -73,7 +74,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
-def _previous_snapshot(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
+def previous_snapshot(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
     """The totals as the batch before left them (no rows before the first batch)."""
     path = f"{table_dir}/batch={batch_id - 1}"
     return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
@@ -88,8 +89,9 @@ def latest_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFra
     return tables.filter(F.col("batch") == F.lit(newest)).drop("batch")
 
 
-def _run(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame, int], None],
-         output_mode: str = "append") -> StreamingQuery:
+def run_batches(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame, int], None],
+                output_mode: str = "append") -> StreamingQuery:
+    """Handle all arrivals so far, one batch after the other, with progress and state in ``out``."""
     conf = query_df.sparkSession.conf
     # A query copies the settings of its session when it starts.
     own_provider = conf.get(STATE_STORE_CONF, HEAP_STATE_STORE) == HEAP_STATE_STORE
@@ -138,12 +140,12 @@ def stream_quarantine(spark: SparkSession, source_dir: str, out: str, files_per_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_fields(batch).persist()
-        _write_batch(parsed.filter(~F.col("valid")).select("line_id", "corpus", "shard", "line_no", "reason", "value"),
+        write_batch(parsed.filter(~F.col("valid")).select("line_id", "corpus", "shard", "line_no", "reason", "value"),
                      f"{out}/quarantine", batch_id)
-        _write_batch(parsed.filter(F.col("valid")).select(*batch.columns), f"{out}/valid_lines", batch_id)
+        write_batch(parsed.filter(F.col("valid")).select(*batch.columns), f"{out}/valid_lines", batch_id)
         parsed.unpersist()
 
-    _run(lines, out, "quarantine", handle)
+    run_batches(lines, out, "quarantine", handle)
     return f"{out}/quarantine"
 
 
@@ -175,17 +177,17 @@ def stream_classify(spark: SparkSession, source_dir: str, model: Model, out: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch.filter(F.col("text").isNull()).select("review_id", "title_id"),
+        write_batch(batch.filter(F.col("text").isNull()).select("review_id", "title_id"),
                      f"{out}/skipped_null_text", batch_id)
         docs = tokenize_documents(batch.filter(F.col("text").isNotNull()))
         scored = score_documents(docs, model, ["review_id"], carry=["title_id", "submitted_at"])
-        _write_batch(scored.select("review_id", "title_id", "submitted_at", "positive_score", "negative_score",
+        write_batch(scored.select("review_id", "title_id", "submitted_at", "positive_score", "negative_score",
                                    "prediction", "matched_tokens"), f"{out}/predictions", batch_id)
         batch.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
-    _run(once, out, "classify", handle)
+    run_batches(once, out, "classify", handle)
     return f"{out}/predictions"
 
 
@@ -227,11 +229,11 @@ def stream_day_totals(spark: SparkSession, source_dir: str, model: Model, out: s
 
     def add_batch(batch_id: int) -> None:
         new = daily_title_sentiment(spark.read.parquet(f"{out}/predictions/batch={batch_id}"))
-        both = _previous_snapshot(spark, totals_dir, batch_id, DAY_TOTALS_SCHEMA).unionByName(new)
+        both = previous_snapshot(spark, totals_dir, batch_id, DAY_TOTALS_SCHEMA).unionByName(new)
         totals = both.groupBy("title_id", "day").agg(
             F.sum("reviews").alias("reviews"), F.sum("pos_reviews").alias("pos_reviews")
         )
-        _write_batch(totals, totals_dir, batch_id)
+        write_batch(totals, totals_dir, batch_id)
 
     stream_classify(spark, source_dir, model, out, files_per_batch, on_batch=add_batch)
     return totals_dir
@@ -265,14 +267,14 @@ def stream_counts(spark: SparkSession, source_dir: str, out: str, files_per_batc
     counts = count_corpus(tokenize_documents(valid))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = _previous_snapshot(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
+        before = previous_snapshot(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
         both = before.withColumn("changed", F.lit(False)).unionByName(batch.withColumn("changed", F.lit(True)))
         latest = both.groupBy("token").agg(F.max_by(F.struct("positive", "negative"), "changed").alias("c"))
-        _write_batch(latest.select("token", "c.positive", "c.negative"), f"{out}/counts", batch_id)
+        write_batch(latest.select("token", "c.positive", "c.negative"), f"{out}/counts", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
-    _run(counts, out, "counts", handle, output_mode="update")
+    run_batches(counts, out, "counts", handle, output_mode="update")
     return f"{out}/counts"
 
 
@@ -323,9 +325,9 @@ def stream_accuracy(spark: SparkSession, source_dir: str, model: Model, out: str
             F.count(F.lit(1)).cast("long").alias("total"),
             F.count_if(F.col("label") == F.col("prediction")).cast("long").alias("correct"),
         )
-        _write_batch(partial, f"{out}/accuracy_updates", batch_id)
+        write_batch(partial, f"{out}/accuracy_updates", batch_id)
 
-    _run(valid, out, "accuracy", handle)
+    run_batches(valid, out, "accuracy", handle)
     return f"{out}/accuracy_updates"
 
 
