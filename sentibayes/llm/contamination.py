@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentibayes.llm.columns import unused
 from sentibayes.llm.words import gram_owner, grams, mix, multipliers, slices, split_words
 
 WINDOW = 8
@@ -35,8 +36,8 @@ NUMBER, UNIT, NAME = (mix(np.array([k], np.uint64))[0] for k in (101, 102, 103))
 ROWS = "window long, doc long, at int, unit int, size int, template boolean, values array<long>"
 # Windows whose readings are made at once.
 READ_WINDOWS = 1 << 16
-# A value is the hash of a name's first word, 14 bits of its other words, and these two marks.
-OPENING, AFTER_OPENING = 1, 2
+# A value is the hash of a name's first word, 13 bits of its other words, and these three marks.
+OPENING, AFTER_OPENING, IS_NUMBER = 1, 2, 4
 FIRST_WORD_BIT = 16
 
 _byte = np.arange(256)
@@ -86,8 +87,8 @@ class Templates:
         self.hash = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, value)))[self.head]
         others = (np.add.reduceat(value, self.head) if len(value) else value) - value[self.head]
         first_word = value[self.head] >> np.uint64(FIRST_WORD_BIT) << np.uint64(FIRST_WORD_BIT)
-        marks = unproven[self.head] * OPENING + after * AFTER_OPENING
-        self.value = first_word | (others >> np.uint64(50) << np.uint64(2)) | marks.astype(np.uint64)
+        marks = unproven[self.head] * OPENING + after * AFTER_OPENING + number[self.head] * IS_NUMBER
+        self.value = first_word | (others >> np.uint64(51) << np.uint64(3)) | marks.astype(np.uint64)
 
     def exact(self, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Hash, first word, text and no values of each window of words as they are."""
@@ -279,9 +280,10 @@ def find_leaks(
         F.max(sound).alias("sound"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
+    # Names and units change together wherever they come up; equal numbers may become different ones.
     firm = F.filter(
         "pairs",
-        lambda p: ~marked(p["item_values"], OPENING | AFTER_OPENING) & ~marked(p["values"], AFTER_OPENING),
+        lambda p: ~marked(p["item_values"], OPENING | AFTER_OPENING | IS_NUMBER) & ~marked(p["values"], AFTER_OPENING),
     )
     mapped = F.array_distinct(
         F.transform(
@@ -307,9 +309,13 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no question, with all their columns."""
-    leaks = find_leaks(docs, questions, id_column, text_column).select(F.col(id_column).alias("_id")).distinct()
-    return docs.join(leaks, F.col(id_column) == F.col("_id"), "left_anti")
+    """The rows of ``docs`` that hold no question, with all their columns.
+
+    Null and empty texts hold none and stay.
+    """
+    name = unused(docs, "leaked_id")[0]
+    leaks = find_leaks(docs, questions, id_column, text_column).select(F.col(id_column).alias(name)).distinct()
+    return docs.join(leaks, F.col(id_column) == F.col(name), "left_anti")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ article's are left out, unless they hold most of the page.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -36,15 +37,20 @@ OUTSIDE = frozenset(
 )
 # Elements that hold it only where they hold most of the page.
 DOUBTFUL = frozenset("header footer aside form dialog".split())
-# Words in class, id or role that mark an element as none of the article's.
+# Names in class, id or role that mark an element as none of the article's.
 MARKS = frozenset(
     "ad ads adbox adsense advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav "
     "navbar navigation sidebar footer breadcrumb breadcrumbs comment comments disqus respond replies cookie cookies "
     "consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login share "
     "sharing social related recommended widget toolbar pagination pager contentinfo complementary search".split()
 )
-# Beside these, a word of a class tells what the page has, as in "has-sidebar" and "comments-open".
-STATES = frozenset("has have no with without open opened closed enabled disabled allowed".split())
+# Parts that such a name may have beside these.  With any other part it tells what a text is
+# about or how it looks, as in "social-history", "table-widget" and "has-sidebar".
+PLACES = frozenset(
+    "site page main top bottom left right global primary secondary mobile desktop sticky fixed bar box area block "
+    "section region wrapper wrap container inner outer row column list item items link links slot unit post posts "
+    "article blog icon icons button buttons form header".split()
+)
 HEADER_MARKS = frozenset("header masthead topbar".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption address summary".split())
 # A start tag of these ends an open element of the same group.
@@ -87,36 +93,49 @@ class Element:
         return self.points * (1 - self.links / max(self.chars, 1))
 
 
-def _marks(attributes: str) -> tuple[set[str], bool]:
-    words, hidden = set(), False
+@functools.lru_cache(maxsize=10_000)
+def _marks_of(name: str) -> frozenset[str]:
+    """The marks in one name, such as "ad" and "site-footer"; none if it has other parts."""
+    parts = [part for part in re.split(r"[^a-z]+", name) if part]
+    marks = frozenset(parts) & (MARKS | HEADER_MARKS)
+    return marks if all(part in marks or part in PLACES for part in parts) else frozenset()
+
+
+def _marks(tag: str, attributes: str) -> tuple[set[str], bool]:
+    """What class, id and role mark an element as, and whether it is hidden.
+
+    The id of a heading or paragraph is often made from its words, so it says nothing.
+    """
+    marks, hidden = set(), False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id", "role"):
-            for part in value.split():
-                found = re.split(r"[^a-z0-9]+", part)
-                if STATES.isdisjoint(found):
-                    words.update(found)
+        if name in ("class", "role") or (name == "id" and tag not in PARAGRAPHS):
+            marks.update(*map(_marks_of, value.split()))
         hidden |= name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value) is not None)
-    return words, hidden
+    return marks, hidden
 
 
 def blocks_of(html: str, marked: bool = True) -> list[tuple[Element, str, float]]:
     """Runs of text between block elements, each with the element it stands in and its trust.
 
-    Without ``marked``, words in class, id and role and doubtful tags say nothing.
+    Without ``marked``, names in class, id and role and doubtful tags say nothing.  A marked inline
+    element is left out where it is all that its block has.
     """
     blocks: list[tuple[Element, str, int]] = []
     stack = [Element("html", None)]
     text: list[str] = []
-    linked = [0]
+    linked, aside = [0], [0]
+    # Open inline elements: the tag, how deep it stands, and whether it is hidden or marked.
+    inline: list[tuple[str, int, bool, bool]] = []
 
     def close_block() -> None:
         if text:
             joined = " ".join("".join(text).split())
-            if joined and not stack[-1].outside:
+            trusted = not aside[0] or aside[0] < len(joined.replace(" ", ""))
+            if joined and trusted and not stack[-1].outside:
                 blocks.append((stack[-1], joined, min(linked[0], len(joined))))
         text.clear()
-        linked[0] = 0
+        linked[0] = aside[0] = 0
 
     def pop_to(tags: set[str]) -> None:
         """Close the innermost open element of these, if no other container stands inside it."""
@@ -128,11 +147,13 @@ def blocks_of(html: str, marked: bool = True) -> list[tuple[Element, str, float]
                 return
 
     def add(raw: str) -> None:
-        if raw:
+        if raw and not any(hidden for _, _, hidden, _ in inline):
             value = unescape(raw) if "&" in raw else raw
             text.append(value)
             if in_link:
                 linked[0] += len(value)
+            if any(mark for *_, mark in inline):
+                aside[0] += len("".join(value.split()))
 
     at, in_link = 0, False
     while True:
@@ -148,12 +169,13 @@ def blocks_of(html: str, marked: bool = True) -> list[tuple[Element, str, float]
             in_link = not found["end"] if tag == "a" else in_link
             if tag == "br":
                 text.append("\n")
-            elif not found["end"] and tag not in VOID and "=" in found["attributes"]:
-                marks, hidden = _marks(found["attributes"])
-                if hidden or (marked and marks & MARKS):
-                    # An unwanted inline element goes with all that it holds.
-                    end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
-                    at = end.end() if end else at
+            elif found["end"]:
+                same = [i for i, (open_tag, *_) in enumerate(inline) if open_tag == tag]
+                if same:
+                    del inline[same[-1] :]
+            elif tag not in VOID:
+                marks, hidden = _marks(tag, found["attributes"]) if found["attributes"].strip() else ((), False)
+                inline.append((tag, len(stack), hidden, marked and not MARKS.isdisjoint(marks)))
             continue
         close_block()
         in_link = False
@@ -169,10 +191,13 @@ def blocks_of(html: str, marked: bool = True) -> list[tuple[Element, str, float]
             pop_to({"p"} | ENDS.get(tag, set()))
             if tag == "body":
                 del stack[1:]
-            marks, hidden = _marks(found["attributes"])
+            marks, hidden = _marks(tag, found["attributes"])
             stack.append(Element(tag, stack[-1], marks, hidden))
             if not marked:
                 stack[-1].doubtful = None
+        # The end of a block element ends the inline ones that were left open in it.
+        while inline and inline[-1][1] > len(stack):
+            inline.pop()
     close_block()
     return _score(blocks)
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentibayes.llm.columns import unused
 from sentibayes.llm.words import gram_owner, grams, mix, slices, split_words
 from sentibayes.runtime import materialize
 
@@ -268,13 +269,17 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of each class of near-duplicates, that with the least id, with all its columns."""
+    """One row of each class of near-duplicates, that with the least id, with all its columns.
+
+    Null and empty texts are of one class, of which one row stays.
+    """
+    name = unused(docs, "kept_row")[0]
     found = near_duplicates(docs, id_column, text_column)
     alone = F.when(F.col("class_id").isNull(), F.col("text_hash"))
     first = found.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id", alone.alias("alone"))
-    first = first.agg(F.min("text_hash").alias("text_hash")).select(F.xxhash64("class_id", "text_hash").alias("_row"))
+    first = first.agg(F.min("text_hash").alias("text_hash")).select(F.xxhash64("class_id", "text_hash").alias(name))
     row = F.xxhash64(F.col(id_column), F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
-    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return docs.withColumn(name, row).join(first, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

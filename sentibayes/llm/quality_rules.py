@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentibayes.llm.columns import unused
 from sentibayes.runtime import materialize
 
 # Share of good documents of a stratum that all rules together may reject, and the chance that this fails.
@@ -198,12 +199,16 @@ def judge_quality(
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with all their columns."""
+    """The rows of ``docs`` that pass all rules, with all their columns.
+
+    Null and empty texts have too few words and go.
+    """
+    name, digest = unused(docs, "good_id", "good_hash")
     kept = judge_quality(docs, labels, id_column, text_column).filter("kept")
-    kept = kept.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col(id_column).eqNullSafe(F.col("_id"))
+    kept = kept.select(F.col(id_column).alias(name), F.col("text_hash").alias(digest))
+    same = F.col(id_column).eqNullSafe(F.col(name))
     return docs.join(
-        kept, same & (F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))) == F.col("_hash")), "left_semi"
+        kept, same & (F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))) == F.col(digest)), "left_semi"
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentibayes.llm.columns import unused
 from sentibayes.runtime import materialize
 
 # Kinds of candidates in the order in which spans at one place are listed: the pattern, the
@@ -30,9 +31,15 @@ KINDS = {
 # first letter of a capitalised word.  Random tokens have many; paths, slugs and names have few.
 CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 BASE = ["assign", "access", "hex"]
-# A value that more owners than this publish is a copied example.
+# A value that more owners or repositories than this publish is a copied example.
 MAX_OWNERS = 2
-SPAN = "struct<start:int,rank:int,kind:string,end:int,secret:bigint>"
+MAX_REPOSITORIES = 20
+# Values that are no credentials by themselves: checksums and commit ids by their lengths, and plain words.
+HARMLESS = {
+    "hex": "^(?:.{32}|.{40}|.{56}|.{64}|.{96}|.{128})$",
+    "assign": "^(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)[.]*$",
+}
+SPAN = "struct<start:int,rank:int,kind:string,end:int,secret:bigint,harmless:boolean>"
 
 
 def _looks_random(token: Column) -> Column:
@@ -84,6 +91,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
                 F.lit(kind).alias("kind"),
                 (before + part["length"]).alias("end"),
                 F.when(credible, F.xxhash64(part["secret"])).alias("secret"),
+                (part["secret"].rlike(HARMLESS[kind]) if kind in HARMLESS else F.lit(False)).alias("harmless"),
             )
 
         placed = F.filter(F.transform(parts, span), lambda s: s["secret"].isNotNull())
@@ -103,13 +111,15 @@ def find_secrets(
     repository_column: str = "doc_id",
     owner_column: str = "source",
     max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """Secrets of every row, each with the number of repositories and owners that have its value.
 
     Returns the id, ``text_hash`` (which with the id names the row again) and ``spans``, an
     array of kind, start, end (code points, end exclusive), repositories, owners and
-    ``live``, sorted by start and then by kind in the order of ``KINDS``.  Spans of kind
-    ``opaque`` are listed only when live and apart from all others.
+    ``live``, sorted by start and then by kind in the order of ``KINDS``.  Live are values that
+    few owners and few repositories have, but for checksums, commit ids and plain words.  Spans
+    of kind ``opaque`` are listed only when live and apart from all others.
 
     A null text is an empty one.  A null owner or repository counts as one of its own.
     Repeated rows are returned as often as they come and count once as a repository.
@@ -126,7 +136,8 @@ def find_secrets(
     use = use.agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
     judged = (
         single.join(use, F.col("span.secret") == F.col("secret"))
-        .withColumn("live", F.col("owners") <= max_owners)
+        .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        .withColumn("live", F.col("live") & ~F.col("span.harmless"))
         .groupBy("row")
         .agg(
             F.array_sort(
@@ -151,12 +162,13 @@ def find_secrets(
 def redact_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **columns: str) -> DataFrame:
     """Replace live-looking secrets in the texts by their kind in brackets; copied examples stay.
 
-    Overlapping spans are replaced as one.  All rows and columns are kept.
+    Overlapping spans are replaced as one.  All rows and columns are kept; null texts stay null.
     """
+    name, digest, spans = unused(docs, "holder_id", "holder_hash", "live_spans")
     live = F.filter("spans", lambda s: s["live"])
     found = find_secrets(docs, id_column, text_column, **columns)
-    found = found.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), live.alias("_live"))
-    found = found.filter(F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
+    found = found.select(F.col(id_column).alias(name), F.col("text_hash").alias(digest), live.alias(spans))
+    found = found.filter(F.size(spans) > 0).dropDuplicates([name, digest])
     text, state = F.col(text_column), "struct<at:int,out:string>"
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast(state)
 
@@ -168,12 +180,12 @@ def redact_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str
         ).cast(state)
 
     clean = F.aggregate(
-        "_live", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+        spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     )
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash"))
+    same = F.col(id_column).eqNullSafe(F.col(name)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(digest))
     joined = docs.join(found, same, "left")
     return joined.select(
-        *(F.when(F.col("_live").isNull(), text).otherwise(clean).alias(c) if c == text_column else c for c in docs.columns)
+        *(F.when(F.col(spans).isNull(), text).otherwise(clean).alias(c) if c == text_column else c for c in docs.columns)
     )
 
 

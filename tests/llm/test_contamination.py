@@ -2,6 +2,7 @@
 
 import random
 
+from sentibayes.llm import contamination
 from sentibayes.llm.contamination import drop_leaks, find_leaks
 
 QUESTION = "If the farmer Alice sells 12 boxes of apples for 30 dollars and Alice keeps 4 boxes, how much is one box?"
@@ -73,3 +74,17 @@ def test_names_of_more_words(spark):
     twice = "Alice walks to the market and then Tom gives seven pears to her before Tom walks home with the rest"
     assert found(spark, question, question.replace("Tom", "Tom Lee"), question.replace("Tom", "Ann Mary Roy")) == {0: True, 1: True}
     assert found(spark, twice, twice.replace("Tom", "Tom Lee").replace("Alice", "Alice Roy")) == {0: True}
+
+
+def test_equal_numbers_may_change_apart(spark):
+    question = "Tom has 5 apples and Ann has 5 pears so how many pieces of fruit do they have"
+    apart = question.replace("5 apples", "6 apples").replace("5 pears", "7 pears")
+    names = question.replace("Tom", "Bob").replace("5", "8")
+    assert found(spark, question, apart, names, question) == {0: True, 1: True, 2: False}
+
+
+def test_many_questions_are_joined_by_shuffle_alike(spark, monkeypatch):
+    texts = [QUESTION, CHANGED, MIXED, "so what is the capital of Spain", "nothing of the kind is said here at all"]
+    sent = found(spark, QUESTION, *texts)
+    monkeypatch.setattr(contamination, "SENT_WINDOWS", 0)
+    assert found(spark, QUESTION, *texts) == sent == {0: False, 1: True}

@@ -1,6 +1,6 @@
 """Main text of pages that are made up for the test."""
 
-from sentibayes.llm.html_text import extract_text, main_text
+from sentibayes.llm.html_text import extract_text, main_text, page_texts
 
 LONG = "This paragraph, which is long enough, says something about the matter, again and again. " * 3
 WANTED = " ".join(LONG.split())
@@ -41,6 +41,30 @@ def test_articles_in_marked_elements():
     assert main_text(f"<body><div>{text}</div>{comments}</body>") == wanted
 
 
+def test_names_that_only_look_like_marks():
+    page = (
+        f'<div><article><h2 id="related-work">Related</h2><p>{LONG}</p><h2 id="login">Login</h2>'
+        f'<section id="social-history"><p>{LONG}</p></section><div class="table-widget"><p>{LONG}</p></div>'
+        '<pre><span class="hljs-comment"># note</span> x = 1</pre><p>He said <a class="related">yes</a> to it.</p>'
+        '<p><span class="share"><span>Tweet</span> this</span></p><p>So<span style="display:none">no <span>no</span> no</span>.</p>'
+        '<p><span hidden>never <b>seen</b></span></p><div class="site-footer">Foot</div><div class="ad-slot">Buy</div></article></div>'
+    )
+    wanted = ["Related", WANTED, "Login", WANTED, WANTED, "# note x = 1", "He said yes to it.", "So."]
+    assert main_text(page) == "\n".join(wanted)
+
+
+def test_long_page():
+    rows = "".join(f"<p>Line {i}, of many, in a <b>long</b> page.</p>" for i in range(30_000))
+    text = main_text(f"<div class='menu'>Menu</div><main>{rows}</main>")
+    assert text.count("\n") == 29_999 and text.endswith("Line 29999, of many, in a long page.")
+
+
+def test_page_texts_counts_code_points(spark, scratch):
+    rows = [(1, "u", "<p>a👍 b</p>"), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert sorted(map(tuple, page_texts(spark, scratch).collect())) == [(1, "u", "a👍 b", 4), (2, None, "", 0)]
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert main_text("only words") == "only words"

@@ -94,3 +94,14 @@ def test_document_table_with_counts_and_places(spark, scratch):
         listed = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
         assert got[i]["spans"] == listed
         assert got[i]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_copied_values_checksums_and_words_are_not_live(spark):
+    commit, md5, key = "0123456789abcdef0123456789abcdef01234567", "d41d8cd98f00b204e9800998ecf8427e", "token=Zx81kQ77pLm"
+    rows = [(i, "password = Copied4U", f"owner{i % 2}") for i in range(300)]
+    rows += [(1000, f"commit {commit} md5 {md5}. The secret: something. {key}", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in redact_secrets(docs).collect()}
+    assert clean[7] == "password = Copied4U"
+    assert clean[1000] == f"commit {commit} md5 {md5}. The secret: something. [assign]"
+    assert [len(r["spans"]) for r in find_secrets(docs.filter("doc_id = 1000")).collect()] == [4]
