@@ -25,6 +25,8 @@ SEGMENT = 48
 WIDTH = 2048
 # For training: documents of each language, and places in each at which a segment is taken.
 DOCUMENTS_PER_LANGUAGE, PLACES = 400, 6
+# How many times as many are ranked, so that a language hardly ever gets too few.
+SAMPLE_MARGIN = 4
 STEPS, BATCH, RATE = 350, 128, 0.02
 UNKNOWN = "und"
 
@@ -126,13 +128,22 @@ def train(segments: np.ndarray, language: np.ndarray, languages: list[str], seed
 
 def fit_languages(docs: DataFrame) -> Network:
     """Train on columns ``text`` and ``lang`` of a bounded sample: for each language the documents
-    with the least hashes, each with segments from places spread over its whole text."""
+    with the least hashes, each with segments from places spread over its whole text.
+
+    A language's documents are counted first, and only those with hashes so small that a few
+    times as many as wanted are left are cut into segments, shuffled and ranked.
+    """
+    counts = docs.filter("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("documents"))
     docs = docs.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    share = F.col("hash") / F.lit(2.0**64) + 0.5
+    docs = docs.join(F.broadcast(counts), "lang")  # one row per language
+    docs = docs.filter(share * F.col("documents") < SAMPLE_MARGIN * DOCUMENTS_PER_LANGUAGE)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "places"))
     room = F.greatest(F.length("text") - SEGMENT, F.lit(0))
     places = [F.substring("text", (room * i / (PLACES - 1)).cast("int") + 1, F.lit(SEGMENT)) for i in range(PLACES)]
+    docs = docs.select("lang", "hash", F.array(*places).alias("places"))
     some = docs.withColumn("rank", rank).filter(F.col("rank") <= DOCUMENTS_PER_LANGUAGE)
-    rows = sorted((r["lang"], p) for r in some.select("lang", F.array(*places).alias("p")).collect() for p in r["p"])
+    rows = sorted((r["lang"], place) for r in some.select("lang", "places").collect() for place in r["places"])
     languages = sorted({lang for lang, _ in rows})
     data = np.full((len(rows), SEGMENT), 32, np.uint8)
     for i, (_, text) in enumerate(rows):

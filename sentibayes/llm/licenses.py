@@ -18,8 +18,42 @@ from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
 
+# Identifiers as they stand in file heads and package descriptions, and the licence that each names.
+IDENTIFIERS = {
+    name: name
+    for name in "MIT ISC Apache-2.0 BSD-2-Clause BSD-3-Clause MPL-2.0 BSL-1.0 Unlicense CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0".split()
+} | {
+    name + ending: name
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+    for ending in ("", "-only", "-or-later")
+}
+CREATIVE_COMMONS = {
+    "CC-BY-SA-4.0": "ShareAlike",
+    "CC-BY-NC-4.0": "NonCommercial",
+    "CC-BY-ND-4.0": "NoDerivatives",
+    "CC-BY-NC-SA-4.0": "NonCommercial-ShareAlike",
+    "CC-BY-NC-ND-4.0": "NonCommercial-NoDerivatives",
+}
+
 # Common short notices and the first paragraphs of licence texts, by SPDX identifier.
 TEMPLATES = [
+    *((name, f"{label}: {identifier}") for identifier, name in IDENTIFIERS.items() for label in ("SPDX-License-Identifier", "License")),
+    *((name, f"Creative Commons Attribution-{terms} 4.0 International License") for name, terms in CREATIVE_COMMONS.items()),
+    ("MIT", "Licensed under the MIT license."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license (the Software) to use, reproduce, display, "
+        "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+        "permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -74,6 +108,8 @@ TEMPLATES = [
     ),
 ]
 
+# Shorter templates, such as "License: MIT", must fill a line; within a sentence they say little.
+RUN_WORDS = 4
 # Words that tell licences apart: a notice has the same of them as its template.
 TELLING = ["lesser", "affero", "nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "1", "2", "3", "4"]
 # The clause that the longer BSD licence has behind the same first paragraph.
@@ -130,13 +166,14 @@ def find_licenses(
     markers = r"(?i)(?<![a-z0-9])(?:" + "|".join(marker_words(templates, similarity)) + r")(?![a-z0-9])"
     text = F.col("text")
     blocks = F.split(F.regexp_replace(text, COMMENT_MARKS, ""), r"\n[ \t\r]*\n")
+    longer = [notice for _, notice in templates if len(_words(notice)) >= RUN_WORDS]
     starts = F.array(
         *(
             F.struct(F.array(*map(F.lit, _starts(notice, similarity))).alias("pairs"), F.lit(len(_words(notice))).alias("length"))
-            for _, notice in templates
+            for notice in longer
         )
     )
-    all_starts = sorted({pair for _, notice in templates for pair in _starts(notice, similarity)})
+    all_starts = sorted({pair for notice in longer for pair in _starts(notice, similarity)})
 
     def pair_at(i: Column) -> Column:
         return F.lower(F.concat_ws(" ", F.get("all_words", i), F.get("all_words", i + 1)))
@@ -202,8 +239,8 @@ def find_licenses(
     # Outer explodes and a late threshold keep filters from splitting the text anew for each word.
     found = one.select("id", "row", "names_clause", F.explode_outer(closest).alias("match"))
     found = found.filter(F.col("match.similarity") >= similarity)
-    longer = F.col("names_clause") & (F.col("match.license") == "BSD-2-Clause")
-    name = F.when(longer, "BSD-3-Clause").otherwise(F.col("match.license"))
+    three_clauses = F.col("names_clause") & (F.col("match.license") == "BSD-2-Clause")
+    name = F.when(three_clauses, "BSD-3-Clause").otherwise(F.col("match.license"))
     best = F.min(F.struct((-F.col("match.similarity")).alias("order"), F.col("match.notice").alias("notice")))
     return (
         found.groupBy("row", "id", name.alias("license"))

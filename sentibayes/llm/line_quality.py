@@ -20,6 +20,8 @@ from sentibayes.llm.words import mix, slices, split_words
 
 # The model is fitted on this many labelled documents at most, taken in the order of a hash of their ids.
 TRAINING_DOCUMENTS = 6000
+# Lines of one document, from its middle, that training reads at most.
+TRAINING_LINES = 400
 STEPS, RATE, DECAY = 300, 0.05, 1e-4
 THRESHOLD = 0.7
 
@@ -135,13 +137,15 @@ def train(values: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Line measures of each text as float bytes, for training."""
+    """Measures of up to TRAINING_LINES consecutive lines of each text as float bytes, for training."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 lines = Lines(part.column("text"))
-                rows = [lines.values[a:b].tobytes() for a, b in zip(lines.first, lines.first[1:])]
+                starts = lines.first[:-1] + np.maximum(np.diff(lines.first) - TRAINING_LINES, 0) // 2
+                ends = np.minimum(starts + TRAINING_LINES, lines.first[1:])
+                rows = [lines.values[a:b].tobytes() for a, b in zip(starts, ends)]
                 yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(rows, pa.binary())], ["label", "lines"])
 
     return docs.mapInArrow(emit, "label int, lines binary")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from sentibayes.llm.licenses import COMMENT_MARKS, TELLING, TEMPLATES, find_licenses
+from sentibayes.llm.licenses import COMMENT_MARKS, RUN_WORDS, TELLING, TEMPLATES, find_licenses
 
 
 def pairs(text):
@@ -15,6 +15,8 @@ def runs(text, least):
     words = re.findall("[A-Za-z0-9]+", text)
     for _, notice in TEMPLATES:
         known = re.findall("[a-z0-9]+", notice.lower())
+        if len(known) < RUN_WORDS:
+            continue
         head = list(zip(known, known[1:]))[: int((1 - least / (2 - least)) * (len(known) - 1) + 1e-9) + 1]
         for i, pair in enumerate(zip(words, words[1:])):
             pair = tuple(w.lower() for w in pair)
@@ -93,3 +95,24 @@ def test_only_the_licence_that_a_notice_names(spark):
     ]
     texts.append(f"{texts[2]}\n\nNeither the name of Foo nor the names of its contributors may be used")
     assert names(spark, *texts) == [["GPL-3.0"], ["GPL-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
+def test_common_notices_and_prose(spark):
+    wanted = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "GPL-2.0",
+        "Name: x\nLicense: MIT\nVersion: 1": "MIT",
+        "License: BSD-3-Clause": "BSD-3-Clause",
+        "This tool is licensed under the MIT license and comes as it is.": "MIT",
+        "See the Creative Commons Attribution-ShareAlike 4.0 International License for more.": "CC-BY-SA-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Distributed under the Boost Software License, Version 1.0. (See a copy.)": "BSL-1.0",
+        next(t for n, t in TEMPLATES if n == "ISC" and "copyright" in t): "ISC",
+    }
+    assert names(spark, *wanted) == [[name] for name in wanted.values()]
+    prose = [
+        "He lost his driving license. MIT is a university in Massachusetts, and he studied there.",
+        "Which license should we choose for the software that we released last year?",
+        "The licence of the MIT press and the general public are two different things.",
+    ]
+    assert names(spark, *prose, prose[0] * 20_000) == [[]] * 4
