@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentibayes.operators import model as nb
 from sentibayes.operators.scoring import Model, score_documents
-from sentibayes.plans.corpus import VALIDATION, tokenized_lines, training_counts
+from sentibayes.plans.corpus import training_counts
 from sentibayes.plans.incoming import incoming_documents
 from sentibayes.plans.training import validation_predictions
-from sentibayes.operators import model as nb
 from sentibayes.runtime import materialize
 
 # ---------------------------------------------------------------- probabilities
