@@ -30,6 +30,7 @@ from sentibayes.operators.parsing import NEGATIVE_LABEL, POSITIVE_LABEL
 from sentibayes.runtime import broadcast_model_rows, materialize
 
 _DEC = "decimal(38,6)"
+_WEIGHTS = ["positive", "negative", "positive_prior", "negative_prior"]
 
 
 @dataclass
@@ -71,31 +72,38 @@ def score_documents(tokenized: DataFrame, model: Model, keys: Sequence[str],
     weights; each document is scored by the model of its group.  Returns ``keys,
     group_cols, carry, positive_score, negative_score, matched_tokens, prediction``.
     """
-    keys, group_cols, carry = list(keys), list(group_cols), list(carry)
-    doc_cols = keys + group_cols + carry
+    group_cols = list(group_cols)
+    doc_cols = [*keys, *group_cols, *carry]
     occ = tokenized.select(*doc_cols, F.posexplode_outer(F.col(tokens_col)).alias("pos", "token"))
-    weights = model.weights.select(
-        *group_cols, "token",
-        F.col("positive").alias("w_pos"), F.col("negative").alias("w_neg"),
-        F.col("positive_prior").alias("p_pos"), F.col("negative_prior").alias("p_neg"),
-        F.lit(True).alias("found"),
-    )
-    join_on = group_cols + ["token"]
-    if model.rows <= broadcast_model_rows(tokenized.sparkSession):
-        rows = occ.join(F.broadcast(weights), join_on, "left").withColumn("n", F.lit(1).cast("long"))
-        rows = rows.withColumn("last_pos", F.col("pos"))
-    else:
-        pre = occ.groupBy(*doc_cols, "token").agg(
-            F.count("pos").alias("n"), F.max("pos").alias("last_pos")
-        )
-        rows = pre.join(weights, join_on, "left")
+    weights = model.weights.select(*group_cols, "token", *_WEIGHTS, F.lit(True).alias("found"))
+    return score_matches(match_occurrences(occ, doc_cols, weights, group_cols + ["token"], model.rows), doc_cols)
+
+
+def match_occurrences(occurrences: DataFrame, doc_cols: Sequence[str], known: DataFrame,
+                      on: Column | Sequence[str], rows: int) -> DataFrame:
+    """Occurrences (``doc_cols, pos, token``) with the columns of ``known``, NULL where nothing matches.
+
+    Adds ``n`` and ``last_pos``: how many occurrences a row stands for, and the last one's
+    place.  ``rows`` is the size of ``known``, which decides between the two joins.
+    """
+    if rows <= broadcast_model_rows(occurrences.sparkSession):
+        single = occurrences.withColumn("n", F.lit(1).cast("long")).withColumnRenamed("pos", "last_pos")
+        return single.join(F.broadcast(known), on, "left")
+    repeated = occurrences.groupBy(*doc_cols, "token").agg(F.count("pos").alias("n"), F.max("pos").alias("last_pos"))
+    return repeated.join(known, on, "left")
+
+
+def score_matches(rows: DataFrame, doc_cols: Sequence[str]) -> DataFrame:
+    """Scores and prediction per document from its matched occurrences (see ``match_occurrences``)."""
     found = F.coalesce(F.col("found"), F.lit(False))
     matched = F.sum(F.when(found, F.col("n")).otherwise(F.lit(0)))
     last = F.when(found, F.col("last_pos"))
     scored = rows.groupBy(*doc_cols).agg(
         matched.cast("long").alias("matched_tokens"),
-        _class_score(F.col("w_pos"), F.max_by("p_pos", last), F.col("n"), found, matched).alias("positive_score"),
-        _class_score(F.col("w_neg"), F.max_by("p_neg", last), F.col("n"), found, matched).alias("negative_score"),
+        *[
+            _class_score(F.col(side), F.max_by(f"{side}_prior", last), F.col("n"), found, matched).alias(f"{side}_score")
+            for side in ("positive", "negative")
+        ],
     )
     return scored.select(
         *doc_cols, "positive_score", "negative_score", "matched_tokens",
@@ -103,6 +111,31 @@ def score_documents(tokenized: DataFrame, model: Model, keys: Sequence[str],
     )
 
 
+def score_under_models(tokenized: DataFrame, weights: DataFrame, group: str, groups: Sequence,
+                       keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Every document scored by each of several models: one row per document and model.
+
+    ``weights`` holds the models' rows, told apart by the column ``group``; ``groups`` lists
+    its values, of which there may be as many as fit in one row.  The weights of a token under
+    all models are packed into one row, so documents are tokenized, moved and joined once
+    however many models there are.  A document of which a model knows no token has scores 0.
+    """
+    doc_cols = [*keys, *carry]
+    kind = weights.schema[group].dataType
+    entry = F.struct(group, *_WEIGHTS, F.lit(True).alias("found"))
+    packed = materialize(weights.groupBy("token").agg(F.collect_list(entry).alias("models")))
+    size = packed.agg(F.coalesce(F.sum(F.size("models")), F.lit(0))).first()[0]
+    # One entry without a token stands for the document itself and meets every model.
+    tokens = F.concat(F.coalesce("tokens", F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    occ = tokenized.select(*doc_cols, F.posexplode(tokens).alias("pos", "token"))
+    no_weights = [F.lit(None).cast("double").alias(c) for c in _WEIGHTS]
+    every = F.array(*[F.struct(F.lit(g).cast(kind).alias(group), *no_weights, F.lit(False).alias("found")) for g in groups])
+    rows = match_occurrences(occ, doc_cols, packed, ["token"], size)
+    models = F.when(F.col("token").isNull(), every).otherwise(F.col("models"))
+    rows = rows.select(*doc_cols, "n", "last_pos", F.inline(models))
+    return score_matches(rows, [*doc_cols, group])
+
+
 def predict(positive_score: Column, negative_score: Column) -> Column:
     """``POS`` when the positive score is at least the negative one, else ``NEG``."""
     return F.when(positive_score >= negative_score, F.lit(POSITIVE_LABEL)).otherwise(F.lit(NEGATIVE_LABEL))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from sentibayes.functions.text import trim_control
 from sentibayes.functions.weights import format_weight
 from sentibayes.operators import model as nb
-from sentibayes.operators.scoring import Model, evaluate_accuracy, lookup_token_weights, score_documents
+from sentibayes.operators.scoring import (
+    Model,
+    evaluate_accuracy,
+    lookup_token_weights,
+    score_documents,
+    score_under_models,
+)
 from sentibayes.plans.corpus import VALIDATION, tokenized_lines
 from sentibayes.runtime import materialize, new_output_dir, require_new_folder
 from sentibayes.sources.tables import read_count_lines, read_count_runs, read_model_lines
@@ -330,18 +336,16 @@ def accuracy_per_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Without validation lines each model still has its row, with accuracy 0.
     """
-    weights = load_model(spark, tables_dir)
-    model = Model.of(weights)
-    ids = [r[0] for r in model.weights.select("model_id").distinct().collect()]
+    weights = materialize(load_model(spark, tables_dir))
+    # A handful of models.
+    ids = [r[0] for r in weights.select("model_id").distinct().collect()]
     lines = tokenized_lines(spark, tables_dir, VALIDATION)
-    expanded = lines.withColumn("model_id", F.explode(F.array(*[F.lit(i).cast("long") for i in ids])))
-    scores = score_documents(expanded, model, ["line_id"], group_cols=["model_id"], carry=["label"])
+    scores = score_under_models(lines, weights, "model_id", ids, ["line_id"], carry=["label"])
     counts = scores.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
         F.count_if(F.col("prediction") == "POS").alias("pos"),
     )
-    # A handful of models: one row each.
     models = spark.createDataFrame([(i,) for i in ids], "model_id long")
     counts = models.join(counts, "model_id", "left").na.fill(0)
     return counts.select(

@@ -11,10 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentibayes.functions.weights import log_likelihood, log_prior
 from sentibayes.operators import counting
 from sentibayes.operators import model as nb
 from sentibayes.operators.counting import count_corpus, totals_from_corpus_counts
-from sentibayes.operators.scoring import Model, evaluate_accuracy, score_documents
+from sentibayes.operators.scoring import (
+    Model,
+    evaluate_accuracy,
+    match_occurrences,
+    score_documents,
+    score_matches,
+    score_under_models,
+)
 from sentibayes.plans.corpus import (
     TRAIN,
     VALIDATION,
@@ -213,35 +221,56 @@ def validation_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy on each month's training lines of a model trained on all lines loaded before it.
 
-    Months are calendar months (UTC) of ``loaded_at``.  The corpus is counted once per month;
-    a token's running counts hold from the month after one in which it comes up to the next
-    such month.  The first month has an empty model, which predicts ``POS``.
+    Months are calendar months (UTC) of ``loaded_at``.  The corpus is counted once per month,
+    and a token keeps one row for each month in which its counts change; such a row holds for
+    the lines of later months up to the next change.  An occurrence finds the row of its own
+    month among those of its token and gets its weight there, so no model is ever written out
+    per month.  The first month has an empty model, which predicts ``POS``.
     """
     lines = tokenized_lines(spark, tables_dir, TRAIN, ["loaded_at"])
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     lines = lines.withColumn("month", F.trunc(day, "month"))
     per_month = materialize(count_corpus(lines, group_cols=["month"]))
-    # One row per calendar month.
-    months = sorted(r["month"] for r in per_month.filter("token IS NULL").select("month").collect())
-    later = F.filter(
-        F.array(*[F.lit(m) for m in months]).cast("array<date>"),
-        lambda m: (m > F.col("month")) & (F.col("next").isNull() | (m <= F.col("next"))),
+    by_month = Window.partitionBy("known").orderBy("since")
+    changes = per_month.filter("token IS NOT NULL").select(
+        F.col("token").alias("known"), F.col("month").alias("since"), "positive", "negative"
+    )
+    changes = changes.select(
+        "known",
+        "since",
+        F.lead("since").over(by_month).alias("until"),
+        F.sum("positive").over(by_month).alias("positive_count"),
+        F.sum("negative").over(by_month).alias("negative_count"),
     )
-    by_month = Window.partitionBy("token").orderBy("month")
-    running = per_month.select(
-        "token",
-        "month",
-        F.lead("month").over(by_month).alias("next"),
-        F.sum("positive").over(by_month).alias("positive"),
-        F.sum("negative").over(by_month).alias("negative"),
+    first_seen = changes.groupBy("known").agg(F.min("since").alias("month"))
+    new_tokens = first_seen.groupBy("month").agg(F.count(F.lit(1)).alias("new_tokens"))
+    # One row per calendar month: running totals of the months before it.
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals_from_corpus_counts(per_month, ["month"]).drop("vocab_size").join(new_tokens, "month", "left")
+    totals = materialize(totals.withColumnRenamed("new_tokens", "vocab_size").select(
+        "month", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in TOTALS_COLUMNS]
+    ))
+    doc_cols = ["line_id", "month", "label"]
+    occurrences = lines.select(*doc_cols, F.posexplode_outer("tokens").alias("pos", "token"))
+    in_force = (
+        (F.col("token") == F.col("known"))
+        & (F.col("month") > F.col("since"))
+        & (F.col("until").isNull() | (F.col("month") <= F.col("until")))
     )
-    earlier = materialize(running.select(F.explode(later).alias("month"), "token", "positive", "negative"))
-    totals = _grouped_totals(earlier, "month")
-    model = Model.of(nb.build_grouped_model(earlier.filter(F.col("token").isNotNull()), totals, ["month"]))
-    preds = score_documents(lines, model, ["line_id"], group_cols=["month"], carry=["label"])
+    rows = match_occurrences(occurrences, doc_cols, changes, in_force, per_month.count())
+    rows = rows.join(F.broadcast(totals), "month")
+    found = F.col("known").isNotNull()
+    weights = {
+        "found": found,
+        "positive": F.when(found, log_likelihood(F.col("positive_count"), F.col("positive_tokens"), F.col("vocab_size"))),
+        "negative": F.when(found, log_likelihood(F.col("negative_count"), F.col("negative_tokens"), F.col("vocab_size"))),
+        "positive_prior": F.when(found, log_prior(F.col("positive_docs"), F.col("negative_docs"))),
+        "negative_prior": F.when(found, log_prior(F.col("negative_docs"), F.col("positive_docs"))),
+    }
+    preds = score_matches(rows.withColumns(weights), doc_cols)
     trained_on = totals.select("month", (F.col("positive_docs") + F.col("negative_docs")).alias("train_lines"))
-    return evaluate_accuracy(preds, ["month"]).join(trained_on, "month", "left").select(
-        "month", F.coalesce("train_lines", F.lit(0)).alias("train_lines"), "total", "correct", "accuracy"
+    return evaluate_accuracy(preds, ["month"]).join(trained_on, "month").select(
+        "month", "train_lines", "total", "correct", "accuracy"
     )
 
 
@@ -303,20 +332,16 @@ def learning_curve(spark: SparkSession, tables_dir: str, steps: int = 10) -> Dat
     )
     totals = _grouped_totals(cumulative, "k")
     weights = nb.build_grouped_model(cumulative.filter(F.col("token").isNotNull()), totals, ["k"])
-    model = Model.of(weights)
     validation = tokenized_lines(spark, tables_dir, VALIDATION)
-    # every validation line is scored by each step's model: a fixed fan-out of `steps`
-    expanded = validation.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-    scored = score_documents(expanded, model, ["line_id"], group_cols=["k"], carry=["label"])
+    scored = score_under_models(validation, weights, "k", range(1, steps + 1), ["line_id"], carry=["label"])
     acc = evaluate_accuracy(scored, ["k"])
     info = totals.select("k", (F.col("positive_docs") + F.col("negative_docs")).alias("train_lines"), "vocab_size")
-    n_valid = validation.count()
     ks = spark.range(1, steps + 1).select(F.col("id").cast("int").alias("k"))
     return ks.join(info, "k", "left").join(acc, "k", "left").select(
         "k",
         F.coalesce("train_lines", F.lit(0)).cast("long").alias("train_lines"),
         F.coalesce("vocab_size", F.lit(0)).cast("long").alias("vocab_size"),
-        F.coalesce("total", F.lit(n_valid)).cast("long").alias("total"),
+        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
         F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
     )
@@ -345,17 +370,14 @@ def stop_word_accuracy_comparison(spark: SparkSession, tables_dir: str) -> DataF
     counts = materialize(counts)
     totals = totals_from_corpus_counts(counts, ["stop_list"])
     weights = nb.build_grouped_model(counts.filter(F.col("token").isNotNull()), totals, ["stop_list"])
-    model = Model.of(weights)
     validation = tokenized_lines(spark, tables_dir, VALIDATION)
-    expanded = validation.withColumn("stop_list", F.explode(F.array(*[F.lit(v) for v in variants])))
-    scored = score_documents(expanded, model, ["line_id"], group_cols=["stop_list"], carry=["label"])
+    scored = score_under_models(validation, weights, "stop_list", variants, ["line_id"], carry=["label"])
     acc = evaluate_accuracy(scored, ["stop_list"])
-    n_valid = validation.count()
     names = spark.createDataFrame([(v,) for v in variants], "stop_list string")
     return names.join(totals.select("stop_list", "vocab_size"), "stop_list", "left").join(acc, "stop_list", "left").select(
         "stop_list",
         F.coalesce("vocab_size", F.lit(0)).cast("long").alias("vocab_size"),
-        F.coalesce("total", F.lit(n_valid)).cast("long").alias("total"),
+        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
         F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
         F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
     )

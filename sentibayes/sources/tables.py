@@ -87,23 +87,21 @@ def read_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_lines")
 
 
-def read_documents_with_labels(
-    spark: SparkSession, tables_dir: str, label_column: str = "toxic"
-) -> DataFrame:
-    """Shared documents joined to one of their 0/1 labels, as labelled training input.
+def read_documents_with_labels(spark: SparkSession, tables_dir: str, *label_columns: str) -> DataFrame:
+    """Shared documents joined to some of their 0/1 labels, as labelled training input.
 
-    Returns ``doc_id, text, label`` with label ``POS`` when the flag is 1, else ``NEG``.
+    Returns ``doc_id, text`` and each label, ``POS`` when its flag is 1, else ``NEG``.
     Documents with NULL text are kept as documents without tokens.
     The document table can arrive as a few large row groups, so its scan is spread by
     ``doc_id``; the join to the labels then reuses that partitioning (or broadcasts the
     labels when the planner measures them small) and tokenizing runs in parallel.
     """
     docs = read_table(spark, tables_dir, "documents", key="doc_id").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label_column).alias("flag"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", *label_columns)
     joined = docs.join(labels, "doc_id", "inner")
     return joined.select(
         "doc_id",
         # A blank has no tokens, while an empty text has the empty one.
         F.coalesce("text", F.lit(" ")).alias("text"),
-        F.when(F.col("flag") == 1, F.lit("POS")).otherwise(F.lit("NEG")).alias("label"),
+        *[F.when(F.col(c) == 1, F.lit("POS")).otherwise(F.lit("NEG")).alias(c) for c in label_columns],
     )

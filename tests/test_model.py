@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentibayes.functions.weights import format_weight, log_likelihood, log_prior
 from sentibayes.operators import Model, evaluate_accuracy, parse_labeled_lines, score_documents, tokenize_documents, train
+from sentibayes.operators.scoring import score_under_models
 from sentibayes.operators.tokens import clean_stop_words
 
 
@@ -135,3 +136,33 @@ def test_likelihoods_sum_to_about_one(spark):
     # sum over the vocabulary of (n + 1) / (T + V) is exactly 1 before rounding
     for s in sums:
         assert math.isclose(s, 1.0, rel_tol=1e-4)
+
+
+@pytest.mark.parametrize("largest_broadcast", ["1000", "0"])
+def test_several_models_score_like_one_at_a_time(spark, largest_broadcast):
+    docs = spark.createDataFrame(
+        [(1, ["good", "bad", "good"]), (2, ["unheard"]), (3, []), (4, None), (5, ["bad", "only_b"])],
+        "id long, tokens array<string>",
+    )
+    inf = float("-inf")
+    weights = spark.createDataFrame(
+        [
+            ("a", "good", -1.0, -2.5, -0.5, -0.9),
+            ("a", "bad", -3.0, -1.0, -0.5, -0.9),
+            ("b", "good", -2.0, -1.5, inf, 0.0),
+            ("b", "only_b", -1.25, -4.0, inf, 0.0),
+        ],
+        "model string, token string, positive double, negative double, positive_prior double, negative_prior double",
+    )
+    spark.conf.set("sentibayes.broadcast.modelRows", largest_broadcast)
+    try:
+        got = score_under_models(docs, weights, "model", ["a", "b", "empty"], ["id"]).collect()
+        expected = []
+        for name in ("a", "b", "empty"):
+            one = Model.of(weights.filter(F.col("model") == name).drop("model"))
+            expected += [(name, *r) for r in score_documents(docs, one, ["id"]).collect()]
+        none = score_under_models(docs, weights.limit(0), "model", [], ["id"]).collect()
+    finally:
+        spark.conf.unset("sentibayes.broadcast.modelRows")
+    assert sorted((r["model"], r["id"], *r[2:]) for r in got) == sorted(expected)
+    assert len(got) == 15 and none == []
