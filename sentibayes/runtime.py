@@ -62,14 +62,30 @@ def broadcast_model_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MODEL_ROWS
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system (local, HDFS, object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists on its file system."""
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, hpath = _located(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files.  Callers pass only folders that they wrote in the same run."""
+    fs, hpath = _located(spark, path)
+    fs.delete(hpath, True)
+
+
 def require_new_folder(spark: SparkSession, path: str) -> None:
     """Refuse to write into a folder that already exists, like a Hadoop output committer."""
     if path_exists(spark, path):
@@ -82,8 +98,10 @@ __all__ = [
     "broadcast_model_rows",
     "checkpoint_dir",
     "materialize",
+    "names_in",
     "new_output_dir",
     "output_root",
     "path_exists",
+    "remove_folder",
     "require_new_folder",
 ]

@@ -13,8 +13,8 @@ delay and late rows must never be dropped; the seen keys live in the state store
 partitioned by key across ``spark.sql.shuffle.partitions``, in RocksDB unless the session names
 another provider, so that they need not fit in the executors' memory.
 
-Running totals (token counts, day totals) are kept as one snapshot per micro-batch: a batch reads
-the snapshot before it and its own rows, never the whole history.
+Running totals (token counts, day totals) are kept as the changes of each micro-batch, merged now
+and then: a batch writes what it changes, never the whole table.
 
 Outputs are tables written per micro-batch under ``batch=<id>``.  A replayed batch
 after a failure rewrites its own folder with the same rows, so outputs are exactly
@@ -34,8 +34,9 @@ from sentibayes.operators.counting import count_corpus
 from sentibayes.operators.parsing import with_parsed_fields
 from sentibayes.operators.scoring import Model, score_documents
 from sentibayes.operators.tokens import tokenize_documents
-from sentibayes.runtime import new_output_dir, path_exists
+from sentibayes.runtime import new_output_dir
 from sentibayes.sources.token_lines import model_lines_text
+from sentibayes.streaming.totals import RunningTotals, Snapshots, latest_snapshot, read_batches, write_batch
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -62,33 +63,6 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write a batch's rows to its own folder; a repeated batch writes them again."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows written so far into a per-batch table (empty before the first batch)."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir)
-
-
-def previous_snapshot(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
-    """The totals as the batch before left them (no rows before the first batch)."""
-    path = f"{table_dir}/batch={batch_id - 1}"
-    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
-def latest_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The totals as the latest batch left them."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    tables = spark.read.schema(f"{schema}, batch int").parquet(table_dir)
-    newest = tables.agg(F.max("batch")).first()[0]
-    return tables.filter(F.col("batch") == F.lit(newest)).drop("batch")
-
-
 def run_batches(query_df: DataFrame, out: str, name: str, handler: Callable[[DataFrame, int], None],
                 output_mode: str = "append") -> StreamingQuery:
     """Handle all arrivals so far, one batch after the other, with progress and state in ``out``."""
@@ -218,32 +192,32 @@ def daily_title_sentiment(predictions: DataFrame) -> DataFrame:
 DAY_TOTALS_SCHEMA = "title_id long, day date, reviews long, pos_reviews long"
 
 
+def _add_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("title_id", "day").agg(
+        F.sum("reviews").alias("reviews"), F.sum("pos_reviews").alias("pos_reviews")
+    )
+
+
 def stream_day_totals(spark: SparkSession, source_dir: str, model: Model, out: str,
-                      files_per_batch: int | None = None) -> str:
+                      files_per_batch: int | None = None) -> RunningTotals:
     """Classify arriving reviews and keep totals per title and day in ``{out}/day_totals``.
 
     Each batch adds its reviews to the totals before it, so a late review still counts in its
     own day.
     """
-    totals_dir = f"{out}/day_totals"
+    totals = RunningTotals(spark, f"{out}/day_totals", DAY_TOTALS_SCHEMA, _add_days)
 
     def add_batch(batch_id: int) -> None:
-        new = daily_title_sentiment(spark.read.parquet(f"{out}/predictions/batch={batch_id}"))
-        both = previous_snapshot(spark, totals_dir, batch_id, DAY_TOTALS_SCHEMA).unionByName(new)
-        totals = both.groupBy("title_id", "day").agg(
-            F.sum("reviews").alias("reviews"), F.sum("pos_reviews").alias("pos_reviews")
-        )
-        write_batch(totals, totals_dir, batch_id)
+        totals.add(daily_title_sentiment(spark.read.parquet(f"{out}/predictions/batch={batch_id}")), batch_id)
 
     stream_classify(spark, source_dir, model, out, files_per_batch, on_batch=add_batch)
-    return totals_dir
+    return totals
 
 
 def stream_daily_title_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily positive-prediction counts per title, current after every micro-batch."""
     out = out_dir or new_output_dir(spark, "stream_daily_title_sentiment")
-    path = stream_day_totals(spark, tables_dir, _newest_saved_model(spark, tables_dir), out)
-    return latest_snapshot(spark, path, DAY_TOTALS_SCHEMA)
+    return stream_day_totals(spark, tables_dir, _newest_saved_model(spark, tables_dir), out).current()
 
 
 # ---------------------------------------------------------------- running counts and model
@@ -253,52 +227,56 @@ COUNT_SCHEMA = "token string, positive long, negative long"
 MODEL_SCHEMA = "token string, positive double, negative double, positive_prior double, negative_prior double"
 
 
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("token").agg(F.max_by(F.struct("positive", "negative"), "batch").alias("c"))
+    return newest.select("token", "c.positive", "c.negative")
+
+
 def stream_counts(spark: SparkSession, source_dir: str, out: str, files_per_batch: int | None = None,
-                  on_batch: Callable[[int], None] | None = None) -> str:
+                  on_batch: Callable[[RunningTotals, int], None] | None = None) -> RunningTotals:
     """Keep per-token class counts of the training corpus current as lines arrive.
 
     The counts are a streaming aggregation: running totals per token live in the
-    state store, and each micro-batch emits the tokens it changed (update mode), which replace
-    those of the snapshot before it in ``{out}/counts``.  The row with ``token`` NULL carries
-    the document counts.  ``on_batch`` runs after each batch is written.
+    state store, and each micro-batch emits the tokens it changed (update mode), whose counts
+    replace the earlier ones in ``{out}/counts``.  The row with ``token`` NULL carries
+    the document counts.  ``on_batch`` gets the counts and the batch after each batch is written.
     """
     lines = _distinct_lines(read_stream(spark, source_dir, "review_lines", files_per_batch), TRAIN)
     valid = with_parsed_fields(lines).filter(F.col("valid")).select("text", "label")
-    counts = count_corpus(tokenize_documents(valid))
+    counts = RunningTotals(spark, f"{out}/counts", COUNT_SCHEMA, _newest_counts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = previous_snapshot(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
-        both = before.withColumn("changed", F.lit(False)).unionByName(batch.withColumn("changed", F.lit(True)))
-        latest = both.groupBy("token").agg(F.max_by(F.struct("positive", "negative"), "changed").alias("c"))
-        write_batch(latest.select("token", "c.positive", "c.negative"), f"{out}/counts", batch_id)
+        counts.add(batch, batch_id)
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(counts, batch_id)
 
-    run_batches(counts, out, "counts", handle, output_mode="update")
-    return f"{out}/counts"
+    run_batches(count_corpus(tokenize_documents(valid)), out, "counts", handle, output_mode="update")
+    return counts
 
 
 def stream_token_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-token class counts of the training corpus maintained while lines stream in."""
     out = out_dir or new_output_dir(spark, "stream_token_counts")
-    path = stream_counts(spark, tables_dir, out)
-    return latest_snapshot(spark, path, COUNT_SCHEMA).filter(F.col("token").isNotNull())
+    return stream_counts(spark, tables_dir, out).current().filter(F.col("token").isNotNull())
 
 
 def stream_train(spark: SparkSession, source_dir: str, out: str, files_per_batch: int | None = None) -> str:
     """Keep the model current as labelled lines arrive; publish it after every batch.
 
     After each micro-batch the current counts are turned into a model, written to
-    ``{out}/models/batch=<id>`` as ``token;json`` lines and as a table.
+    ``{out}/models/batch=<id>`` as ``token;json`` lines and as a table.  Of the tables only the
+    latest two of a run stay; the lines of all batches do.
     """
-    def publish(batch_id: int) -> None:
-        trained = nb.train_from_counts(spark.read.parquet(f"{out}/counts/batch={batch_id}"))
-        trained.weights.write.mode("overwrite").parquet(f"{out}/model_tables/batch={batch_id}")
+    tables = Snapshots(spark, f"{out}/model_tables", MODEL_SCHEMA)
+
+    def publish(counts: RunningTotals, batch_id: int) -> None:
+        trained = nb.train_from_counts(counts.current(batch_id))
+        tables.write(trained.weights, batch_id)
         lines = model_lines_text(trained.weights)
         lines.orderBy("token").select("line").write.mode("overwrite").text(f"{out}/models/batch={batch_id}")
 
     stream_counts(spark, source_dir, out, files_per_batch, on_batch=publish)
-    return f"{out}/model_tables"
+    return tables.table_dir
 
 
 def stream_train_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

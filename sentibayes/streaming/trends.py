@@ -16,7 +16,8 @@ from sentibayes.plans.phrases import month_of
 from sentibayes.plans.saved import newest_model
 from sentibayes.runtime import materialize, new_output_dir
 from sentibayes.sources.tables import read_stop_word_lines
-from sentibayes.streaming.jobs import latest_snapshot, previous_snapshot, read_batches, read_stream, run_batches, write_batch
+from sentibayes.streaming.jobs import read_stream, run_batches
+from sentibayes.streaming.totals import Snapshots, latest_snapshot, read_batches, write_batch
 
 # ---------------------------------------------------------------- heavy tokens
 
@@ -66,12 +67,13 @@ def stream_sketches(spark: SparkSession, source_dir: str, stop_words: DataFrame,
     reviews = read_stream(spark, source_dir, "incoming_reviews", files_per_batch)
     once = reviews.select("review_id", "submitted_at", "text").dropDuplicates(["review_id"])
 
+    sketches = Snapshots(spark, f"{out}/sketch", HEAVY_SCHEMA)
+
     def add(batch: DataFrame, batch_id: int) -> None:
         docs = tokenize_documents(batch.filter("text IS NOT NULL AND submitted_at IS NOT NULL"))
         words = docs.select(month_of(F.col("submitted_at")).alias("month"), F.explode_outer("tokens").alias("token"))
         words = remove_stop_words(words.filter("token IS NOT NULL"), stop_words)
-        sketch = previous_snapshot(spark, f"{out}/sketch", batch_id, HEAVY_SCHEMA)
-        write_batch(add_to_sketch(sketch, words), f"{out}/sketch", batch_id)
+        sketches.write(add_to_sketch(sketches.before(batch_id), words), batch_id)
 
     run_batches(once, out, "heavy_tokens", add)
     return f"{out}/sketch"
@@ -135,6 +137,8 @@ def stream_bursts(spark: SparkSession, source_dir: str, model: Model, out: str,
     reviews = reviews.withWatermark("received_at", f"{ALLOWED_DELAY_DAYS} days")
     once = reviews.dropDuplicates(["review_id", "received_at"])
     delay = F.expr(f"INTERVAL {ALLOWED_DELAY_DAYS} DAYS")
+    state = f"{BURST_SCHEMA}, latest timestamp"
+    still_open = Snapshots(spark, f"{out}/open", state)
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         batch = batch.filter("title_id IS NOT NULL AND text IS NOT NULL").persist()
@@ -150,8 +154,7 @@ def stream_bursts(spark: SparkSession, source_dir: str, model: Model, out: str,
             F.lit(1).cast("long").alias("reviews"),
             F.when(F.col("prediction") == "POS", 1).otherwise(0).cast("long").alias("pos_reviews"),
         )
-        state = f"{BURST_SCHEMA}, latest timestamp"
-        before = previous_snapshot(spark, f"{out}/open", batch_id, state)
+        before = still_open.before(batch_id)
         # The row without a title holds the latest arrival.
         seen = [before.filter("title_id IS NULL").agg(F.max("latest")).first()[0], batch.agg(F.max("received_at")).first()[0]]
         latest = max((time for time in seen if time is not None), default=None)
@@ -160,8 +163,7 @@ def stream_bursts(spark: SparkSession, source_dir: str, model: Model, out: str,
         closed = F.coalesce(F.col("last_at") <= horizon, F.lit(False))
         write_batch(series.filter(closed & (F.col("reviews") > 1)), f"{out}/closed", batch_id)
         mark = spark.createDataFrame([(None, None, None, None, None, latest)], state)
-        write_batch(series.filter(~closed).withColumn("latest", F.lit(None).cast("timestamp")).unionByName(mark),
-                    f"{out}/open", batch_id)
+        still_open.write(series.filter(~closed).withColumn("latest", F.lit(None).cast("timestamp")).unionByName(mark), batch_id)
         batch.unpersist()
 
     run_batches(once, out, "bursts", follow)

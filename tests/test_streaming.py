@@ -14,10 +14,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from sentibayes.plans import incoming_sql, training_sql
+from sentibayes.plans import incoming_sql, saved_sql, training_sql
 from sentibayes.plans.saved import newest_model
 from sentibayes.streaming import jobs
+from sentibayes.streaming.totals import RunningTotals, Snapshots, batch_ids, latest_snapshot
 from tests.compare import PROJECT_TABLES, diff_rows, duckdb_rows
 
 
@@ -104,9 +106,62 @@ def test_running_totals_resume_like_one_run(spark, small):
         pq.write_table(parts[2], f"{source}/{table}.parquet/part-2.parquet")
     tables = jobs.stream_train(spark, source, f"{out}/train", files_per_batch=1)
     totals = jobs.stream_day_totals(spark, source, model, f"{out}/days", files_per_batch=1)
-    for path, schema, sql in ((tables, jobs.MODEL_SCHEMA, training_sql.TRAIN_JOB_SQL),
-                              (totals, jobs.DAY_TOTALS_SCHEMA, incoming_sql.DAILY_TITLE_SENTIMENT_SQL)):
-        assert len([d for d in os.listdir(path) if d.startswith("batch=")]) == 3
+    trained = latest_snapshot(spark, tables, jobs.MODEL_SCHEMA)
+    for path, result, sql in ((tables, trained, training_sql.TRAIN_JOB_SQL),
+                              (totals.changes.table_dir, totals.current(), incoming_sql.DAILY_TITLE_SENTIMENT_SQL)):
+        assert batch_ids(spark, path) == [0, 1, 2]
         columns, expected = duckdb_rows(small, sql, PROJECT_TABLES)
-        rows = [tuple(r) for r in jobs.latest_snapshot(spark, path, schema).select(*columns).collect()]
+        rows = [tuple(r) for r in result.select(*columns).collect()]
         assert diff_rows(rows, expected) == []
+
+
+def test_running_accuracy_resumes_like_one_run(spark, small):
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="stream-out-") + "/accuracy"
+    model = newest_model(spark, small)
+    files = _arrivals(small, "review_lines")
+    os.mkdir(f"{source}/review_lines.parquet")
+    for i in (0, 1):
+        pq.write_table(files[i], f"{source}/review_lines.parquet/part-{i}.parquet")
+    jobs.stream_accuracy(spark, source, model, out, files_per_batch=1)
+    pq.write_table(files[2], f"{source}/review_lines.parquet/part-2.parquet")
+    updates = jobs.stream_accuracy(spark, source, model, out, files_per_batch=1)
+    columns, expected = duckdb_rows(small, saved_sql.EVALUATE_JOB_SQL, PROJECT_TABLES)
+    rows = [tuple(r) for r in jobs.running_accuracy(spark, updates).select(*columns).collect()]
+    assert diff_rows(rows, expected) == []
+
+
+def _sums(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def test_running_totals_merge_repeat_and_resume(spark, scratch):
+    batches = [[("a", 1), (None, 2)], [("b", 5)], [], [("a", 10), ("b", -5)], [("c", 1)], [(None, 1)], [("a", 3)]]
+    expected: dict = {}
+    totals = RunningTotals(spark, scratch, "key string, n long", _sums, merge_every=2)
+    assert totals.current().collect() == []
+    for i, rows in enumerate(batches):
+        if i == 5:
+            # A restart forgets which folders are its own.
+            totals = RunningTotals(spark, scratch, "key string, n long", _sums, merge_every=2)
+        changes = spark.createDataFrame(rows, "key string, n long")
+        totals.add(changes, i)
+        # A batch that is repeated after a failure must not count twice.
+        totals.add(changes, i)
+        for key, n in rows:
+            expected[key] = expected.get(key, 0) + n
+        assert {r["key"]: r["n"] for r in totals.current().collect()} == expected
+        assert {r["key"]: r["n"] for r in totals.current(i).collect()} == expected
+    # The first run removed what it no longer needed when it merged batch 3; the second only its own.
+    assert batch_ids(spark, totals.changes.table_dir) == [2, 3, 4, 5, 6]
+    assert batch_ids(spark, totals.merged.table_dir) == [1, 3, 5]
+
+
+def test_snapshots_keep_the_batch_before(spark, scratch):
+    table = Snapshots(spark, f"{scratch}/sums", "n long")
+    for i in range(4):
+        before = table.before(i).collect()
+        assert [r.n for r in before] == ([i - 1] if i else [])
+        table.write(spark.createDataFrame([(i,)], "n long"), i)
+    assert batch_ids(spark, table.table_dir) == [2, 3]
+    assert latest_snapshot(spark, table.table_dir, "n long").collect()[0].n == 3
