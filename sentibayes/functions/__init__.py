@@ -4,7 +4,6 @@ from sentibayes.functions.text import (
     LABEL_SEPARATOR,
     clean_line,
     normalize_text,
-    tokenize_clean_text,
     tokenize_text,
     trim_control,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "log_likelihood",
     "log_prior",
     "normalize_text",
-    "tokenize_clean_text",
     "tokenize_text",
     "trim_control",
 ]

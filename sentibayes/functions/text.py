@@ -79,22 +79,12 @@ def split_spaced(spaced: Column) -> Column:
     )
 
 
-def tokenize_clean_text(clean: Column) -> Column:
-    """Split normalized text at whitespace runs, as a list of unigrams.
-
-    Order and repeats are kept.  Text that starts with whitespace and holds a token
-    yields a leading empty token; trailing empty strings are dropped; empty text
-    gives ``['']`` and whitespace-only text gives ``[]``.
-    """
-    return split_spaced(F.regexp_replace(clean, _NON_TOKEN_RUN, " "))
-
-
 def tokenize_text(text: Column) -> Column:
-    """Normalize then tokenize raw review text.
+    """Unigrams of raw review text, in order and with repeats.
 
-    Equal to ``tokenize_clean_text(normalize_text(text))``: every character that is
-    not a token character separates tokens, whitespace or not, so one regular
-    expression pass over the lower-cased text turns each separator run into a
-    single space before the split.
+    Every character that is not a token character separates tokens, whitespace or not, so
+    one regular expression pass over the lower-cased text turns each separator run into a
+    single space before the split.  Text that starts with a separator and holds a token
+    yields a leading empty token; empty text gives ``['']`` and separators alone give ``[]``.
     """
     return split_spaced(space_separators(text))

@@ -5,7 +5,6 @@ from sentibayes.operators.counting import (
     class_document_counts,
     class_token_totals,
     count_corpus,
-    token_class_counts,
     totals_from_corpus_counts,
     vocabulary_size,
 )
@@ -59,7 +58,6 @@ __all__ = [
     "predict",
     "remove_stop_words",
     "score_documents",
-    "token_class_counts",
     "token_log_likelihoods",
     "token_occurrences",
     "tokenize_documents",

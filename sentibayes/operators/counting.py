@@ -61,14 +61,6 @@ def merge_corpus_counts(counts: DataFrame, plus: DataFrame | None = None, minus:
     return merged.filter(F.col("token").isNull() | (F.col("positive") + F.col("negative") > 0))
 
 
-def token_class_counts(occurrences: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """``n(w, c)`` from occurrence rows carrying ``positive``/``negative`` flags."""
-    return occurrences.groupBy(*group_cols, "token").agg(
-        F.sum(F.col("positive").cast("long")).alias("positive"),
-        F.sum(F.col("negative").cast("long")).alias("negative"),
-    )
-
-
 def class_document_counts(docs: DataFrame, label_col: str = "label") -> DataFrame:
     """One row ``positive_docs, negative_docs``; documents without tokens count too."""
     is_pos = F.col(label_col) == F.lit(POSITIVE_LABEL)

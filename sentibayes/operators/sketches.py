@@ -1,4 +1,4 @@
-"""Approximate summaries of the training corpus: vocabulary size and frequent tokens."""
+"""Approximate size of the training corpus' vocabulary."""
 
 from __future__ import annotations
 
@@ -24,18 +24,3 @@ def approx_vocabulary_size(tokenized: DataFrame, rsd: float = 0.02, buckets: int
         F.approx_count_distinct("token", rsd).alias("n")
     )
     return per_bucket.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double").alias("vocab_estimate"))
-
-
-def frequent_tokens(occurrences: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Tokens holding at least ``min_share`` of all occurrences, with their share.
-
-    Per-token counts are exact (partial aggregation merges frequent tokens before the
-    shuffle), so the reported shares are exact as well.
-    """
-    counts = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    total = occurrences.count()
-    if total == 0:
-        return counts.select("token", F.lit(0.0).alias("est_share")).limit(0)
-    return counts.select("token", (F.col("n") / F.lit(total)).alias("est_share")).filter(
-        F.col("est_share") >= F.lit(min_share)
-    )

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentibayes.functions.text import clean_line, normalize_text
+from sentibayes.functions.text import clean_line
 from sentibayes.functions.weights import log_prior
 from sentibayes.operators import counting
 from sentibayes.operators import model as nb
 from sentibayes.operators.counting import count_corpus, totals_from_corpus_counts
 from sentibayes.operators.parsing import POSITIVE_LABEL, with_parsed_fields
 from sentibayes.operators.tokens import clean_stop_words, remove_stop_words, tokenize_documents
+from sentibayes.operators.tokens import normalize_review_text as with_clean_text
 from sentibayes.operators.tokens import token_occurrences as token_occurrences_of
 from sentibayes.runtime import materialize
 from sentibayes.sources.tables import distinct_by_key, read_review_lines, read_stop_word_lines, read_table
@@ -88,7 +89,7 @@ def binarize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased review text with every character that cannot be in a token blanked."""
-    return labelled_lines(spark, tables_dir).select("line_id", normalize_text(F.col("text")).alias("clean_text"))
+    return with_clean_text(labelled_lines(spark, tables_dir)).select("line_id", "clean_text")
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,12 +137,7 @@ def token_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training documents per class, documents without tokens included."""
-    lines = labelled_lines(spark, tables_dir, TRAIN)
-    is_pos = F.col("label") == F.lit(POSITIVE_LABEL)
-    return lines.agg(
-        F.count_if(is_pos).cast("long").alias("positive_docs"),
-        F.count_if(~is_pos).cast("long").alias("negative_docs"),
-    )
+    return counting.class_document_counts(labelled_lines(spark, tables_dir, TRAIN))
 
 
 def class_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
