@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentibayes.operators.parsing import binarize_labels
-from sentibayes.operators.tokens import token_occurrences
 from sentibayes.plans.corpus import TRAIN, tokenized_lines
 from sentibayes.plans.incoming import incoming_documents
 from sentibayes.runtime import materialize
@@ -16,16 +15,13 @@ LEAST_LINES = 10
 LEAST_SHARE = 0.001
 
 
-def _with_lines(phrases: DataFrame, least: int) -> DataFrame:
-    """Phrases in at least ``least`` lines, with their lines of each class.
-
-    ``phrases`` is partitioned by ``line_id``, so a line's repeats are dropped without a shuffle.
-    """
-    once = phrases.dropDuplicates(["line_id", "phrase"])
-    counts = once.groupBy("phrase").agg(
-        F.sum("positive").cast("long").alias("positive_lines"), F.sum("negative").cast("long").alias("negative_lines")
-    )
-    return counts.filter(F.col("positive_lines") + F.col("negative_lines") >= least)
+def _runs_of(length: int) -> Column:
+    """The different runs of ``length`` tokens in a line, each joined by spaces."""
+    tokens = F.col("tokens")
+    if length == 1:
+        return F.array_distinct(tokens)
+    starts = F.when(F.size(tokens) >= length, F.sequence(F.lit(1), F.size(tokens) - (length - 1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, length), " ")))
 
 
 def mine_phrases(tokenized: DataFrame, longest: int = LONGEST_PHRASE, least_lines: int = LEAST_LINES,
@@ -37,25 +33,29 @@ def mine_phrases(tokenized: DataFrame, longest: int = LONGEST_PHRASE, least_line
     of k - 1 tokens are frequent; all others are left behind on the way.  The frequent
     phrases of one length number at most the tokens of an average line divided by
     ``least_share``, so they are few enough for every task, however large the corpus is.
+
+    Lines are kept as text, and their phrases are made anew for each length and added up within
+    the task, so that no row per phrase and line is ever written or moved.
     """
-    lines = tokenized.count()
-    least = max(least_lines, -int(-lines * least_share // 1))
-    rows = token_occurrences(tokenized, ["line_id"], keep=["positive", "negative"])
-    rows = rows.withColumn("phrase", F.col("token")).repartition("line_id")
-    found = None
-    next_one = Window.partitionBy("line_id").orderBy("pos")
+    text = F.when(F.size("tokens") > 0, F.array_join("tokens", " "))
+    kept = materialize(tokenized.select(text.alias("text"), "positive", "negative"))
+    least = max(least_lines, -int(-kept.count() * least_share // 1))
+    lines = kept.select(F.split("text", " ").alias("tokens"), "positive", "negative")
+    found = frequent = None
     for length in range(1, longest + 1):
+        phrases = lines.select("positive", "negative", F.explode_outer(_runs_of(length)).alias("phrase"))
+        phrases = phrases.filter("phrase IS NOT NULL")
         if length > 1:
-            follows = F.lead("pos").over(next_one) == F.col("pos") + 1
-            longer = F.concat_ws(" ", "phrase", F.lead("token").over(next_one))
-            rows = rows.withColumns({"phrase": F.when(follows, longer), "token": F.lead("token").over(next_one)})
-            rows = rows.filter("phrase IS NOT NULL")
-        rows = materialize(rows)
-        frequent = materialize(_with_lines(rows, least))
+            for side in (length - 1, 1 - length):
+                part = F.broadcast(frequent.select(F.col("phrase").alias("part")))
+                phrases = phrases.join(part, F.substring_index("phrase", " ", side) == F.col("part"), "left_semi")
+        counts = phrases.groupBy("phrase").agg(
+            F.sum("positive").cast("long").alias("positive_lines"), F.sum("negative").cast("long").alias("negative_lines")
+        )
+        frequent = materialize(counts.filter(F.col("positive_lines") + F.col("negative_lines") >= least))
         if length > 1:
             listed = frequent.select("phrase", F.lit(length).alias("length"), "positive_lines", "negative_lines")
             found = listed if found is None else found.unionByName(listed)
-        rows = rows.join(F.broadcast(frequent.select("phrase")), "phrase", "left_semi")
     return found
 
 
