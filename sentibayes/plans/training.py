@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentibayes.functions.weights import log_likelihood, log_prior
 from sentibayes.operators import counting
 from sentibayes.operators import model as nb
 from sentibayes.operators.counting import count_corpus, totals_from_corpus_counts
 from sentibayes.operators.scoring import (
     Model,
     evaluate_accuracy,
-    match_occurrences,
     score_documents,
-    score_matches,
     score_under_models,
 )
 from sentibayes.plans.corpus import (
@@ -221,28 +218,19 @@ def validation_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy on each month's training lines of a model trained on all lines loaded before it.
 
-    Months are calendar months (UTC) of ``loaded_at``.  The corpus is counted once per month,
-    and a token keeps one row for each month in which its counts change; such a row holds for
-    the lines of later months up to the next change.  An occurrence finds the row of its own
-    month among those of its token and gets its weight there, so no model is ever written out
-    per month.  The first month has an empty model, which predicts ``POS``.
+    Months are calendar months (UTC) of ``loaded_at``.  The corpus is counted once per month.
+    A line can only need the weights of tokens that its own month has, so a month's model keeps
+    just these, with their counts in all months before it, and each occurrence meets one row.
+    The first month has an empty model, which predicts ``POS``.
     """
     lines = tokenized_lines(spark, tables_dir, TRAIN, ["loaded_at"])
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     lines = lines.withColumn("month", F.trunc(day, "month"))
     per_month = materialize(count_corpus(lines, group_cols=["month"]))
-    by_month = Window.partitionBy("known").orderBy("since")
-    changes = per_month.filter("token IS NOT NULL").select(
-        F.col("token").alias("known"), F.col("month").alias("since"), "positive", "negative"
-    )
-    changes = changes.select(
-        "known",
-        "since",
-        F.lead("since").over(by_month).alias("until"),
-        F.sum("positive").over(by_month).alias("positive_count"),
-        F.sum("negative").over(by_month).alias("negative_count"),
-    )
-    first_seen = changes.groupBy("known").agg(F.min("since").alias("month"))
+    tokens = per_month.filter("token IS NOT NULL")
+    earlier = Window.partitionBy("token").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known = tokens.select("month", "token", *[F.sum(c).over(earlier).alias(c) for c in ("positive", "negative")])
+    first_seen = tokens.groupBy("token").agg(F.min("month").alias("month"))
     new_tokens = first_seen.groupBy("month").agg(F.count(F.lit(1)).alias("new_tokens"))
     # One row per calendar month: running totals of the months before it.
     before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
@@ -250,24 +238,8 @@ def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = materialize(totals.withColumnRenamed("new_tokens", "vocab_size").select(
         "month", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in TOTALS_COLUMNS]
     ))
-    doc_cols = ["line_id", "month", "label"]
-    occurrences = lines.select(*doc_cols, F.posexplode_outer("tokens").alias("pos", "token"))
-    in_force = (
-        (F.col("token") == F.col("known"))
-        & (F.col("month") > F.col("since"))
-        & (F.col("until").isNull() | (F.col("month") <= F.col("until")))
-    )
-    rows = match_occurrences(occurrences, doc_cols, changes, in_force, per_month.count())
-    rows = rows.join(F.broadcast(totals), "month")
-    found = F.col("known").isNotNull()
-    weights = {
-        "found": found,
-        "positive": F.when(found, log_likelihood(F.col("positive_count"), F.col("positive_tokens"), F.col("vocab_size"))),
-        "negative": F.when(found, log_likelihood(F.col("negative_count"), F.col("negative_tokens"), F.col("vocab_size"))),
-        "positive_prior": F.when(found, log_prior(F.col("positive_docs"), F.col("negative_docs"))),
-        "negative_prior": F.when(found, log_prior(F.col("negative_docs"), F.col("positive_docs"))),
-    }
-    preds = score_matches(rows.withColumns(weights), doc_cols)
+    model = Model.of(nb.build_grouped_model(known.filter("positive IS NOT NULL"), totals, ["month"]))
+    preds = score_documents(lines, model, ["line_id"], group_cols=["month"], carry=["label"])
     trained_on = totals.select("month", (F.col("positive_docs") + F.col("negative_docs")).alias("train_lines"))
     return evaluate_accuracy(preds, ["month"]).join(trained_on, "month").select(
         "month", "train_lines", "total", "correct", "accuracy"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from sentibayes.plans import phrases
+from sentibayes.operators.scoring import score_under_models
+from sentibayes.plans import phrases, training
 
 
 def test_phrases_leave_no_row_per_word_behind(spark, monkeypatch):
@@ -14,3 +15,12 @@ def test_phrases_leave_no_row_per_word_behind(spark, monkeypatch):
     found = sorted(tuple(r) for r in phrases.mine_phrases(lines).collect())
     assert found == [(" one", 2, 20, 20), (" one two", 3, 20, 20), ("one two", 2, 20, 20)]
     assert max(df.count() for df in kept) == len(rows)
+
+
+def test_a_backtested_word_meets_one_row(spark, small, monkeypatch):
+    models = []
+    score = training.score_documents
+    monkeypatch.setattr(training, "score_documents", lambda docs, model, *a, **k: models.append(model) or score(docs, model, *a, **k))
+    assert training.monthly_backtest(spark, small).count() > 1
+    [model] = models
+    assert model.rows == model.weights.select("month", "token").distinct().count() > 0
