@@ -5,7 +5,7 @@ of ``d`` found in the model (repeats count), plus the prior stored on the last f
 occurrence; when no occurrence is found both scores are 0 and the document is ``POS``.
 Ties go to ``POS``.
 
-Sums are exact: six-decimal weights are added as ``decimal(38,6)`` and converted to a
+Sums are exact: six-decimal weights are added as whole millionths and converted to a
 double once, so scores do not depend on partitioning or row order.  Infinite weights
 or priors (``-Infinity`` for an empty class) fall back to double arithmetic, which
 keeps ``-Infinity``.
@@ -25,11 +25,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentibayes.functions.weights import is_finite
 from sentibayes.operators.parsing import NEGATIVE_LABEL, POSITIVE_LABEL
 from sentibayes.runtime import broadcast_model_rows, materialize
 
-_DEC = "decimal(38,6)"
+# Weights below this are added as whole millionths.
+_LARGEST = 1e6
 _WEIGHTS = ["positive", "negative", "positive_prior", "negative_prior"]
 
 
@@ -48,17 +48,16 @@ class Model:
 
 
 def _class_score(weight: Column, prior: Column, n: Column, found: Column, matched: Column) -> Column:
-    exact = F.sum(F.when(found & is_finite(weight), weight.cast(_DEC) * n))
-    approx = F.sum(F.when(found, weight * n))
-    non_finite = F.count_if(found & ~is_finite(weight))
-    prior_value = prior
+    # False for infinite weights and NaN, and for such large ones as no training gives.
+    exact = F.abs(weight) < _LARGEST
+    millionths = (F.signum(weight) * F.floor(F.abs(weight) * 1e6 + 0.5)).cast("long")
+    total = F.coalesce(F.sum(F.when(found & exact, millionths * n)), F.lit(0))
+    others = F.sum(F.when(found & ~exact, weight * n))
+    whole = others.isNull() & (F.abs(prior) < _LARGEST)
     return (
         F.when(matched == 0, F.lit(0.0))
-        .when(
-            (non_finite == 0) & is_finite(prior_value),
-            (F.coalesce(exact, F.lit(0).cast(_DEC)) + prior_value.cast(_DEC)).cast("double"),
-        )
-        .otherwise(F.coalesce(approx, F.lit(0.0)) + prior_value)
+        .when(whole, ((total + F.round(prior * 1e6).cast("long")) / 1e6).cast("double"))
+        .otherwise(total / 1e6 + F.coalesce(others, F.lit(0.0)) + prior)
     )
 
 

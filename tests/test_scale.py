@@ -24,3 +24,12 @@ def test_a_backtested_word_meets_one_row(spark, small, monkeypatch):
     assert training.monthly_backtest(spark, small).count() > 1
     [model] = models
     assert model.rows == model.weights.select("month", "token").distinct().count() > 0
+
+
+def test_scores_are_added_as_whole_numbers(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "b"])], "id long, tokens array<string>")
+    rows = [("m", t, -0.1, -1.000001, -0.7, -0.7) for t in "ab"]
+    names = "model string, token string, positive double, negative double, positive_prior double, negative_prior double"
+    scored = score_under_models(docs, spark.createDataFrame(rows, names), "model", ["m"], ["id"])
+    assert tuple(scored.select("positive_score", "negative_score").first()) == (-1.0, -3.700003)
+    assert "decimal" not in scored._jdf.queryExecution().toString()
