@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from sentibayes.operators.scoring import score_under_models
-from sentibayes.plans import phrases, training
+from sentibayes.plans import phrases, similar, training
 
 
 def test_phrases_leave_no_row_per_word_behind(spark, monkeypatch):
@@ -33,3 +35,18 @@ def test_scores_are_added_as_whole_numbers(spark):
     scored = score_under_models(docs, spark.createDataFrame(rows, names), "model", ["m"], ["id"])
     assert tuple(scored.select("positive_score", "negative_score").first()) == (-1.0, -3.700003)
     assert "decimal" not in scored._jdf.queryExecution().toString()
+
+
+def test_only_similar_pairs_are_kept(spark, monkeypatch):
+    kept = []
+    keep = similar.materialize
+    monkeypatch.setattr(similar, "materialize", lambda df: kept.append(keep(df)) or kept[-1])
+    monkeypatch.setattr(similar, "LEFT_SETS", 7)
+    draw = random.Random(2)
+    sides = [{f"{side}{i}": set(draw.choices("abcdefghijklmnop", k=draw.randrange(1, 12))) for i in range(40)} for side in "lr"]
+    left, right = (spark.createDataFrame([(i, sorted(s)) for i, s in side.items()], "set_id string, tokens array<string>") for side in sides)
+    got = sorted(tuple(r) for r in similar.similar_sets(left, right).collect())
+    every = [(a, b, len(x & y) / len(x | y)) for a, x in sides[0].items() for b, y in sides[1].items()]
+    assert got == sorted(pair for pair in every if pair[2] >= 0.5) != []
+    assert sum(df.count() for df in kept if "left_id" in df.columns) == len(got)
+    assert not any("first" in df.columns for df in kept)
