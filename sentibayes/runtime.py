@@ -74,6 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    fs, hpath = _located(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in a folder; none if it doesn't exist."""
     fs, hpath = _located(spark, folder)
@@ -104,4 +110,5 @@ __all__ = [
     "path_exists",
     "remove_folder",
     "require_new_folder",
+    "stored_bytes",
 ]

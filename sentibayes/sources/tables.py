@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentibayes.runtime import stored_bytes
+
+# Parquet bytes of a table for each of its partitions.
+PARTITION_BYTES = 4_000_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, key: str | None = None) -> DataFrame:
     """Lazy scan of one table; with ``key``, a scan of too few splits is spread by it."""
@@ -49,26 +54,32 @@ def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(cols)
 
 
-def partition_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan by the key on which its copies are dropped.
+def partition_by_key(spark: SparkSession, tables_dir: str, name: str, key: str) -> DataFrame:
+    """Scan of a table, hash-partitioned by the key on which its copies are dropped.
 
     Filters and column pruning reach the scan below the exchange.  A scan of few splits gets a
-    fixed number of partitions, so that small tables are still tokenized in parallel.
+    fixed number of partitions, so that small tables are still tokenized in parallel.  A large
+    table gets more of them the larger it is: a task holds a row for each word of its
+    partition, so its memory would grow with the table otherwise.
     """
+    df = read_table(spark, tables_dir, name)
+    parts = -(-stored_bytes(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") // PARTITION_BYTES)
+    if parts > spark.sparkContext.defaultParallelism:
+        return df.repartition(parts, key)
     spread = spread_by_key(df, key)
     return df.repartition(key) if spread is df else spread
 
 
 def read_review_lines(spark: SparkSession, tables_dir: str, corpus: str | None = None) -> DataFrame:
     """Raw corpus lines; optionally only one corpus (``train`` or ``validation``)."""
-    df = partition_by_key(read_table(spark, tables_dir, "review_lines"), "line_id")
+    df = partition_by_key(spark, tables_dir, "review_lines", "line_id")
     if corpus is not None:
         df = df.filter(F.col("corpus") == corpus)
     return df
 
 
 def read_incoming_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return partition_by_key(read_table(spark, tables_dir, "incoming_reviews"), "review_id")
+    return partition_by_key(spark, tables_dir, "incoming_reviews", "review_id")
 
 
 def read_stop_word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 
 from sentibayes.operators.scoring import score_under_models
 from sentibayes.plans import phrases, similar, training
+from sentibayes.runtime import stored_bytes
+from sentibayes.sources import tables
 
 
 def test_phrases_leave_no_row_per_word_behind(spark, monkeypatch):
@@ -37,6 +39,12 @@ def test_scores_are_added_as_whole_numbers(spark):
     assert "decimal" not in scored._jdf.queryExecution().toString()
 
 
+def test_large_tables_get_more_partitions(spark, small, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 1000)
+    path = f"{small}/incoming_reviews.parquet"
+    assert tables.read_incoming_reviews(spark, small).rdd.getNumPartitions() >= stored_bytes(spark, path) / 1000 > 8
+
+
 def test_only_similar_pairs_are_kept(spark, monkeypatch):
     kept = []
     keep = similar.materialize
