@@ -39,53 +39,56 @@ def expectation_maximisation(labelled: DataFrame, reviews: DataFrame, rounds: in
     """Fit a model to labelled counts and unlabelled reviews.
 
     ``labelled`` is the output of ``count_corpus``; ``reviews`` has one row ``review_id, tokens``
-    for each unlabelled review, with a token at least.  Returns the model after the last round,
-    rounded like a trained one, and the report ``round, objective``: the log-likelihood of all
+    for each unlabelled review; those without tokens add nothing.  Returns the model after the last
+    round, rounded like a trained one, and the report ``round, objective``: the log-likelihood of all
     lines with their classes and of all reviews, plus the sum of all weights, before each round
     and after the last.  It never falls.  Without labelled lines the model has no rows.
+
+    Every round reads all words of all reviews, so a review is kept as one row with the numbers of
+    its words, and a round writes one row for each review and each word of the vocabulary.
     """
     spark = labelled.sparkSession
-    words = reviews.select("review_id", F.explode("tokens").alias("token"))
-    bags = materialize(words.groupBy("review_id", "token").agg(F.count("*").alias("n")))
     documents = labelled.filter("token IS NULL").first()
     labelled_docs = [float(documents[c]) if documents else 0.0 for c in ("positive", "negative")]
-    base = labelled.filter("token IS NOT NULL")
     if not sum(labelled_docs):
-        bags = bags.limit(0)
+        reviews = reviews.limit(0)
+    occurrences = reviews.select("review_id", F.explode_outer("tokens").alias("token")).filter("token IS NOT NULL")
     # Every token has a row, those of unlabelled reviews alone with counts of 0.
-    unseen = bags.select("token").distinct().select("token", F.lit(0).alias("positive"), F.lit(0).alias("negative"))
-    base = base.unionByName(unseen).groupBy("token").agg(
-        F.sum("positive").cast("double").alias("positive"), F.sum("negative").cast("double").alias("negative")
+    unseen = occurrences.select("token", F.lit(0).alias("positive"), F.lit(0).alias("negative"))
+    base = labelled.filter("token IS NOT NULL").unionByName(unseen).groupBy("token").agg(
+        F.sum("positive").cast("double").alias("n_pos"), F.sum("negative").cast("double").alias("n_neg")
     )
-    base = materialize(base)
+    base = materialize(base.withColumn("word", F.monotonically_increasing_id()))
     vocabulary = base.count()
     small = vocabulary <= broadcast_model_rows(spark)
+    numbers = base.select("token", "word")
+    bags = occurrences.join(F.broadcast(numbers) if small else numbers, "token").groupBy("review_id").agg(
+        F.collect_list("word").alias("words")
+    )
+    bags = materialize(bags.select(F.monotonically_increasing_id().alias("review"), "words"))
 
-    counts, docs, report = base, labelled_docs, []
+    counts = base.withColumns({"positive": F.col("n_pos"), "negative": F.col("n_neg")})
+    docs, report = labelled_docs, []
     for i in range(rounds + 1):
         totals = counts.agg(F.sum("positive"), F.sum("negative")).first()
         logs = [_log((total or 0.0) + vocabulary) for total in totals]
         priors = [_log(d / sum(docs)) if sum(docs) else float("-inf") for d in docs]
-        model = counts.select(
-            "token",
-            (F.ln(F.col("positive") + 1) - F.lit(logs[0])).alias("positive"),
-            (F.ln(F.col("negative") + 1) - F.lit(logs[1])).alias("negative"),
-        )
-        weights = model.select("token", F.col("positive").alias("w_pos"), F.col("negative").alias("w_neg"))
-        # A word bag's tokens are gathered again beside its scores, so that it isn't joined back to them.
-        scored = bags.join(F.broadcast(weights) if small else weights, "token").groupBy("review_id").agg(
-            (F.sum(F.col("n") * F.col("w_pos")) + F.lit(priors[0])).alias("s_pos"),
-            (F.sum(F.col("n") * F.col("w_neg")) + F.lit(priors[1])).alias("s_neg"),
-            F.collect_list(F.struct("token", "n")).alias("bag"),
+        model = counts.withColumns({
+            "positive": F.ln(F.col("positive") + 1) - F.lit(logs[0]),
+            "negative": F.ln(F.col("negative") + 1) - F.lit(logs[1]),
+        })
+        weights = model.select("word", F.col("positive").alias("w_pos"), F.col("negative").alias("w_neg"))
+        words = bags.select("review", F.explode("words").alias("word"))
+        scored = words.join(F.broadcast(weights) if small else weights, "word").groupBy("review").agg(
+            (F.sum("w_pos") + F.lit(priors[0])).alias("s_pos"), (F.sum("w_neg") + F.lit(priors[1])).alias("s_neg")
         )
         share = 1 / (1 + F.exp(F.col("s_neg") - F.col("s_pos")))
         higher, lower = F.greatest("s_pos", "s_neg"), F.least("s_pos", "s_neg")
         scored = materialize(
-            scored.select("bag", share.alias("share"), (higher + F.log1p(F.exp(lower - higher))).alias("likelihood"))
+            scored.select("review", share.alias("share"), (higher + F.log1p(F.exp(lower - higher))).alias("likelihood"))
         )
-        known = base.withColumnsRenamed({"positive": "n_pos", "negative": "n_neg"}).join(weights, "token")
-        fixed = known.agg(
-            F.sum((F.col("n_pos") + 1) * F.col("w_pos") + (F.col("n_neg") + 1) * F.col("w_neg"))
+        fixed = model.agg(
+            F.sum((F.col("n_pos") + 1) * F.col("positive") + (F.col("n_neg") + 1) * F.col("negative"))
         ).first()[0]
         sums = scored.agg(F.sum("likelihood"), F.sum("share"), F.sum(1 - F.col("share"))).first()
         objective = (fixed or 0.0) + (sums[0] or 0.0) + sum(_times(d, p) for d, p in zip(labelled_docs, priors))
@@ -93,14 +96,14 @@ def expectation_maximisation(labelled: DataFrame, reviews: DataFrame, rounds: in
         if i == rounds:
             break
         docs = [d + (s or 0.0) for d, s in zip(labelled_docs, sums[1:])]
-        parts = scored.select("share", F.inline("bag")).select(
-            "token",
-            (F.col("n") * F.col("share")).alias("positive"),
-            (F.col("n") * (1 - F.col("share"))).alias("negative"),
+        shared = bags.join(scored, "review").select("share", F.explode("words").alias("word")).groupBy("word").agg(
+            F.sum("share").alias("positive"), F.sum(1 - F.col("share")).alias("negative")
         )
         counts = materialize(
-            base.unionByName(parts).groupBy("token").agg(
-                F.sum("positive").alias("positive"), F.sum("negative").alias("negative")
+            base.join(shared, "word", "left").select(
+                *base.columns,
+                (F.col("n_pos") + F.coalesce("positive", F.lit(0.0))).alias("positive"),
+                (F.col("n_neg") + F.coalesce("negative", F.lit(0.0))).alias("negative"),
             )
         )
     final = model.select(
@@ -121,7 +124,7 @@ def semi_supervised_model(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or new_output_dir(spark, "semi_supervised_model")
     require_new_folder(spark, out)
     labelled = materialize(count_corpus(tokenized_lines(spark, tables_dir, TRAIN)))
-    reviews = incoming_documents(spark, tables_dir, ()).filter(F.size("tokens") > 0)
+    reviews = incoming_documents(spark, tables_dir, ())
     model, report = expectation_maximisation(labelled, reviews)
     model = materialize(model)
     write_model(model, f"{out}/model")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+from sentibayes.operators.counting import count_corpus
 from sentibayes.operators.scoring import score_under_models
-from sentibayes.plans import phrases, similar, training
-from sentibayes.runtime import stored_bytes
+from sentibayes.plans import phrases, semi_supervised, similar, training
+from sentibayes.runtime import BROADCAST_MODEL_ROWS_CONF, stored_bytes
 from sentibayes.sources import tables
 
 
@@ -58,3 +59,22 @@ def test_only_similar_pairs_are_kept(spark, monkeypatch):
     assert got == sorted(pair for pair in every if pair[2] >= 0.5) != []
     assert sum(df.count() for df in kept if "left_id" in df.columns) == len(got)
     assert not any("first" in df.columns for df in kept)
+
+
+def test_learning_rounds_keep_the_words_of_reviews_once(spark, monkeypatch):
+    kept = []
+    keep = semi_supervised.materialize
+    monkeypatch.setattr(semi_supervised, "materialize", lambda df: kept.append(keep(df)) or kept[-1])
+    draw = random.Random(3)
+    lines = count_corpus(spark.createDataFrame([("POS", ["a", "b"]), ("NEG", ["c"])], "label string, tokens array<string>"))
+    rows = [(i, draw.choices("abcdefgh", k=i % 40)) for i in range(50)] + [(None, ["a", "h"])]
+    reviews = spark.createDataFrame(rows, "review_id long, tokens array<string>")
+    model, _ = semi_supervised.expectation_maximisation(lines, reviews, 3)
+    assert max(df.count() for df in kept) < len(rows)  # reviews without words are left out
+    assert sum("array" in df.schema.simpleString() for df in kept) == 1
+    spark.conf.set(BROADCAST_MODEL_ROWS_CONF, "2")
+    try:
+        by_shuffle, _ = semi_supervised.expectation_maximisation(lines, reviews, 3)
+        assert sorted(map(tuple, by_shuffle.collect())) == sorted(map(tuple, model.collect())) != []
+    finally:
+        spark.conf.unset(BROADCAST_MODEL_ROWS_CONF)
