repeated_review_values: move each text once to count its copies

Symptom: counting the distinct corpora of each text sent all texts between tasks twice, after the step that drops copies of a line.
Evidence: on 222,117 review lines (0.09 GB) the query had three exchanges and wrote and read 414 MB of shuffle; two of them carried only texts to be grouped.
Fix: gather the few corpus names of a text as a set in the same aggregation, so one exchange by text is enough; the rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 399 s, shuffle 4.14 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1436 -> 1314 s, shuffle 24.89 -> 16.74 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.15 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 366 -> 387 s, shuffle 4.14 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -195,7 +195,11 @@ def label_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_review_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned lines held by two or more distinct line ids (training counts each)."""
+    """Cleaned lines held by two or more distinct line ids (training counts each).
+
+    A line's corpora are gathered as a set, which holds a few names: a distinct count would move
+    every text a second time.
+    """
     parsed = with_parsed_fields(read_review_lines(spark, tables_dir))
     valid = parsed.filter(F.col("valid")).select("line_id", "corpus", clean_line(F.col("value")).alias("clean_line"))
     once = distinct_by_key(valid, "line_id")
@@ -203,7 +207,7 @@ def repeated_review_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         once.groupBy("clean_line")
         .agg(
             F.count(F.lit(1)).cast("long").alias("lines"),
-            F.count_distinct("corpus").cast("long").alias("corpora"),
+            F.size(F.collect_set("corpus")).cast("long").alias("corpora"),
             F.min("line_id").alias("first_line_id"),
         )
         .filter(F.col("lines") >= 2)

@@ -6,7 +6,7 @@ import random
 
 from sentibayes.operators.counting import count_corpus
 from sentibayes.operators.scoring import score_under_models
-from sentibayes.plans import phrases, semi_supervised, similar, training
+from sentibayes.plans import corpus, phrases, semi_supervised, similar, training
 from sentibayes.runtime import BROADCAST_MODEL_ROWS_CONF, stored_bytes
 from sentibayes.sources import tables
 
@@ -40,6 +40,19 @@ def test_scores_are_added_as_whole_numbers(spark):
     assert "decimal" not in scored._jdf.queryExecution().toString()
 
 
+def test_repeated_texts_are_moved_once(spark, scratch):
+    # Reviews made up for the test.
+    twice, thrice = "good film@@@@POS", " bad\nfilm@@@@NEG\t"
+    rows = [(1, "train", twice), (1, "train", twice), (2, "validation", twice), (3, "train", "one copy@@@@POS"),
+            (3, "train", "one copy@@@@POS"), (4, None, "badfilm@@@@NEG"), (5, "train", thrice), (6, "train", thrice),
+            (7, None, "x@@@@y"), (8, None, "x@@@@y"), (9, "train", None), (10, "train", None), (11, "train", ""), (12, "train", "")]
+    spark.createDataFrame(rows, "line_id long, corpus string, value string").write.parquet(f"{scratch}/review_lines.parquet")
+    found = corpus.repeated_review_values(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(clean_line") == 1
+    assert sorted(map(tuple, found.collect())) == [("badfilm@@@@NEG", 3, 1, 4), (twice, 2, 2, 1), ("x@@@@y", 2, 0, 7)]
+
+
 def test_large_tables_get_more_partitions(spark, small, monkeypatch):
     monkeypatch.setattr(tables, "PARTITION_BYTES", 1000)
     path = f"{small}/incoming_reviews.parquet"
