stream_quarantine_invalid_lines: keep only the columns that are written

Symptom: each batch of lines is kept while the quarantine and the valid lines are written from it, and it was kept with the split text and label of every line, which neither table has.
Evidence: the table is scanned once (222,117 rows), but each kept row held its text twice, and the second write read 107 kept blocks; most CPU went into the stage that parses and keeps the lines (15 s).
Fix: select the line's own columns, its validity and the reason before the batch is kept; both tables stay the same.
Effect: at 1 GB of input CPU 430 -> 382 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1592 -> 1280 s, shuffle 8.73 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 17.29 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 446 -> 514 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.94 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -113,7 +113,8 @@ def stream_quarantine(spark: SparkSession, source_dir: str, out: str, files_per_
     lines = _distinct_lines(read_stream(spark, source_dir, "review_lines", files_per_batch), None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_fields(batch).persist()
+        # Both tables are written from what is kept here, so it has only their columns.
+        parsed = with_parsed_fields(batch).select(*batch.columns, "valid", "reason").persist()
         write_batch(parsed.filter(~F.col("valid")).select("line_id", "corpus", "shard", "line_no", "reason", "value"),
                      f"{out}/quarantine", batch_id)
         write_batch(parsed.filter(F.col("valid")).select(*batch.columns), f"{out}/valid_lines", batch_id)

@@ -76,6 +76,25 @@ def test_quarantine_stream_resumes_exactly_once(spark, small):
     assert kept + len(got) == len(valid_ids)
 
 
+def test_quarantine_keeps_only_what_it_writes(spark, scratch, monkeypatch):
+    kept = []
+    frame = type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df: kept.append(df.columns) or persist(df))
+    # Lines made up for the test; the first comes twice.
+    rows = [(1, "train", "a", 1, "good@@@@POS"), (1, "train", "a", 1, "good@@@@POS"), (2, None, None, None, None),
+            (3, "train", "a", 3, " \t"), (4, "train", "b", 1, "no label"), (5, None, "b", 2, "@@@@NEG")]
+    names = ["line_id", "corpus", "shard", "line_no", "value"]
+    lines = spark.createDataFrame(rows, "line_id long, corpus string, shard string, line_no long, value string")
+    lines.write.parquet(f"{scratch}/review_lines.parquet")
+    jobs.stream_quarantine(spark, scratch, f"{scratch}/out")
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").select("line_id", "reason", "value").collect()
+    assert sorted(map(tuple, bad)) == [(2, "null", None), (3, "blank", " \t"), (4, "no_label", "no label")]
+    valid = spark.read.parquet(f"{scratch}/out/valid_lines").select(names).collect()
+    assert sorted(map(tuple, valid)) == [rows[0], rows[5]]
+    assert kept == [[*names, "valid", "reason"]]
+
+
 def test_folder_tables_stream_like_single_files(spark, small):
     source = tempfile.mkdtemp(prefix="arrivals-")
     for table in ("review_lines", "incoming_reviews", "model_lines"):
