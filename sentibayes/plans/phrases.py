frequent_phrases: cut phrases from the text with one pattern

Symptom: the query spends most of its CPU on making the phrases of every line anew for each length, by slicing and joining arrays of tokens with a function per position.
Evidence: on 222,117 review lines (0.09 GB) the passes for two to five words took 44 to 49 s of task time each; the whole query took 217 CPU seconds.
Fix: take the phrases straight from the kept text by a pattern that looks ahead from each token's start; the same phrases are counted in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3308 -> 2460 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 16216 -> 12211 s, shuffle 22.27 -> 22.27 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.19 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 2632 -> 2359 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -16,12 +16,12 @@ LEAST_SHARE = 0.001
 
 
 def _runs_of(length: int) -> Column:
-    """The different runs of ``length`` tokens in a line, each joined by spaces."""
-    tokens = F.col("tokens")
+    """The different runs of ``length`` tokens in a line's text, where spaces part the tokens."""
     if length == 1:
-        return F.array_distinct(tokens)
-    starts = F.when(F.size(tokens) >= length, F.sequence(F.lit(1), F.size(tokens) - (length - 1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, length), " ")))
+        return F.array_distinct(F.split("text", " "))
+    # Runs overlap, so the pattern takes none of the text: it looks ahead from the start of each token.
+    run = rf"(?<![^ ])(?=([^ ]*+(?: [^ ]*+){{{length - 1}}}))"
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(run), F.lit(1)))
 
 
 def mine_phrases(tokenized: DataFrame, longest: int = LONGEST_PHRASE, least_lines: int = LEAST_LINES,
@@ -40,10 +40,9 @@ def mine_phrases(tokenized: DataFrame, longest: int = LONGEST_PHRASE, least_line
     text = F.when(F.size("tokens") > 0, F.array_join("tokens", " "))
     kept = materialize(tokenized.select(text.alias("text"), "positive", "negative"))
     least = max(least_lines, -int(-kept.count() * least_share // 1))
-    lines = kept.select(F.split("text", " ").alias("tokens"), "positive", "negative")
     found = frequent = None
     for length in range(1, longest + 1):
-        phrases = lines.select("positive", "negative", F.explode_outer(_runs_of(length)).alias("phrase"))
+        phrases = kept.select("positive", "negative", F.explode_outer(_runs_of(length)).alias("phrase"))
         phrases = phrases.filter("phrase IS NOT NULL")
         if length > 1:
             for side in (length - 1, 1 - length):

@@ -22,6 +22,24 @@ def test_phrases_leave_no_row_per_word_behind(spark, monkeypatch):
     assert max(df.count() for df in kept) == len(rows)
 
 
+def test_phrases_are_found_in_one_pass_over_the_text(spark, monkeypatch):
+    plans = []
+    keep = phrases.materialize
+    monkeypatch.setattr(phrases, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or keep(df))
+    draw = random.Random(4)
+    texts = [None, [], [""], ["a"], ["", "a"], ["a"] * 7, ["", "é", "a+(b)", "é", "a+(b)"], *[draw.choices("abc", k=i % 9) for i in range(60)]]
+    lines = [(i, tokens, i % 2, 1 - i % 2) for i, tokens in enumerate(texts * 2)]
+    counts = {}
+    for _, tokens, *classes in lines:
+        tokens = tokens or []
+        for run in {tuple(tokens[i:i + n]) for n in range(2, 6) for i in range(len(tokens) - n + 1)}:
+            counts[run] = [a + b for a, b in zip(counts.get(run, (0, 0)), classes, strict=True)]
+    rows = spark.createDataFrame(lines, "line_id long, tokens array<string>, positive int, negative int")
+    found = phrases.mine_phrases(rows, least_lines=2)
+    assert sorted(map(tuple, found.collect())) == sorted((" ".join(run), len(run), *n) for run, n in counts.items() if sum(n) >= 2)
+    assert not any("lambdafunction" in plan for plan in plans)
+
+
 def test_a_backtested_word_meets_one_row(spark, small, monkeypatch):
     models = []
     score = training.score_documents
